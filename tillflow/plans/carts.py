@@ -97,6 +97,13 @@ def silver_cart_lines(pages: DataFrame) -> DataFrame:
     )
 
 
+def _timestamp_literal(value: dt.datetime) -> Column:
+    """A UTC wall-clock time as a TIMESTAMP literal (the session zone is UTC)."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
 def api_cart_products(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The cart lines table as the hourly REST job loads it.
 
@@ -111,7 +118,7 @@ def api_cart_products(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.col("item.id").alias("ProductID"),
         F.col("item.quantity").alias("Quantity"),
         percent_to_fraction(F.col("item.discountPercentage")).cast("float").alias("Discount"),
-        F.coalesce(F.timestamp_millis("timestamp"), F.lit(as_of).cast("timestamp")).alias("SalesDate"),
+        F.coalesce(F.timestamp_millis("timestamp"), _timestamp_literal(as_of)).alias("SalesDate"),
         transaction_number(F.col("transactionNumber"), F.col("has_transaction_number"), F.col("id"))
         .alias("TransactionNumber"),
     )
