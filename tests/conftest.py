@@ -18,9 +18,10 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def tables_dir(data_root: str) -> str:
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request, data_root: str) -> str:
+    """The scale-0.01 tables, and a small copy with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,11 @@ def decode_status(value: Column) -> Column:
     wrapping it in brackets must give a one-element JSON array, which rules out
     trailing text or a second object after the first.
     """
-    text = value_text(value)
+    return decode_status_of_text(value_text(value), value)
+
+
+def decode_status_of_text(text: Column, value: Column) -> Column:
+    """:func:`decode_status` given the value already read as text."""
     keys = F.json_object_keys(text)
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     single_object = keys.isNotNull() & F.coalesce(F.size(as_array) == 1, F.lit(False))
@@ -38,8 +42,13 @@ def decode_fields(value: Column, names: list[str]) -> Column:
     Values that are JSON numbers or nested values come back as their JSON text.
     Call only on values whose :func:`decode_status` is NULL.
     """
+    return decode_text_fields(value_text(value), names)
+
+
+def decode_text_fields(text: Column, names: list[str]) -> Column:
+    """:func:`decode_fields` given the value already read as text."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.from_json(value_text(value), schema)
+    return F.from_json(text, schema)
 
 
 def present_keys(value: Column) -> Column:

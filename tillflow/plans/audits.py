@@ -20,6 +20,7 @@ from tillflow.functions.parse import (
     truncated_int_or_null,
 )
 from tillflow.operators.cleaning import data_lines
+from tillflow.operators.projection import once
 from tillflow.plans import carts as C
 from tillflow.plans import messages as M
 from tillflow.plans.enrich import revenue
@@ -65,11 +66,13 @@ def field_parse_audit(log: DataFrame) -> DataFrame:
     """
     out = None
     for topic, fields in AUDITED_FIELDS.items():
-        msgs = M.topic_messages(log, topic).filter(codec.decode_status(F.col("value")).isNull())
         names = [f for f, _ in fields]
-        decoded = msgs.select(
-            codec.decode_fields(F.col("value"), names).alias("f"), codec.present_keys(F.col("value")).alias("k"),
-        )
+        text = M.topic_messages(log, topic).select(codec.value_text(F.col("value")).alias("_txt"), "value")
+        decoded = once(text, {
+            "_status": codec.decode_status_of_text(F.col("_txt"), F.col("value")),
+            "f": codec.decode_text_fields(F.col("_txt"), names),
+            "k": F.json_object_keys("_txt"),
+        }).filter(F.col("_status").isNull())
         counts = []
         for name, parses in fields:
             v = F.col("f").getField(name)
@@ -134,7 +137,7 @@ def duplicate_key_conflicts(log: DataFrame) -> DataFrame:
 
 def cart_page_audit(pages: DataFrame) -> DataFrame:
     """Per page url: fetches, failures, unusable bodies, and the fetch the cart load uses."""
-    flagged = pages.withColumn("_carts", C.carts_array(F.col("body"))).withColumn(
+    flagged = once(pages, {"_carts": C.carts_array(F.col("body"))}).withColumn(
         "_usable", (F.col("status") == 200) & F.col("_carts").isNotNull())
     used = F.max_by(F.struct("page_id", F.size("_carts").alias("n")),
                     F.when(F.col("_usable"), F.struct("fetched_at", "page_id")))
@@ -198,9 +201,13 @@ def replayed_message_report(log: DataFrame) -> DataFrame:
 
 def late_sales_arrivals(log: DataFrame, max_lag_days: int = 1) -> DataFrame:
     """Sale messages that arrived more than ``max_lag_days`` after the sale date they carry."""
-    msgs = M.topic_messages(log, E.SALES_TOPIC).filter(codec.decode_status(F.col("value")).isNull())
-    fields = codec.decode_fields(F.col("value"), ["SalesID", "SalesDate"])
-    dated = msgs.select("partition", "offset", "timestamp", fields.alias("f")).select(
+    text = M.topic_messages(log, E.SALES_TOPIC).select(
+        "partition", "offset", "timestamp", "value", codec.value_text(F.col("value")).alias("_txt"))
+    msgs = once(text, {
+        "_status": codec.decode_status_of_text(F.col("_txt"), F.col("value")),
+        "f": codec.decode_text_fields(F.col("_txt"), ["SalesID", "SalesDate"]),
+    }).filter(F.col("_status").isNull())
+    dated = msgs.select(
         "partition", "offset", F.col("f.SalesID").alias("sales_id"),
         date_or_null(F.col("f.SalesDate")).alias("sales_date"), F.col("timestamp").alias("arrived"),
     ).filter(F.col("sales_date").isNotNull())
@@ -215,8 +222,9 @@ def topic_record_counts(log: DataFrame) -> DataFrame:
 
 def malformed_messages(log: DataFrame) -> DataFrame:
     """Messages whose bytes are not UTF-8 or not exactly one JSON object, with the raw bytes."""
-    status = codec.decode_status(F.col("value"))
-    return log.select("topic", "partition", "offset", status.alias("reason"), F.col("value").alias("raw")).filter(
+    flagged = once(log.select("topic", "partition", "offset", "value"),
+                   {"reason": codec.decode_status(F.col("value"))})
+    return flagged.select("topic", "partition", "offset", "reason", F.col("value").alias("raw")).filter(
         F.col("reason").isNotNull())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions import codec
+from tillflow.operators.projection import once
 
 CART_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()),
@@ -39,7 +40,7 @@ def carts_array(body: Column) -> Column:
 
 def usable_fetches(pages: DataFrame) -> DataFrame:
     """Fetches with status 200 whose body is a JSON object with a ``carts`` array."""
-    return pages.withColumn("_carts", carts_array(F.col("body"))).filter(
+    return once(pages, {"_carts": carts_array(F.col("body"))}).filter(
         (F.col("status") == 200) & F.col("_carts").isNotNull()
     )
 
@@ -57,12 +58,10 @@ def used_fetches(pages: DataFrame) -> DataFrame:
 def carts(pages: DataFrame) -> DataFrame:
     """One row per cart of the used fetches, with ``id`` present; keeps whether optional keys were sent."""
     per_cart = used_fetches(pages).select("url", "page_id", F.explode("carts").alias("_text"))
-    keys = F.json_object_keys("_text")
-    parsed = per_cart.select(
-        "url", "page_id",
-        F.from_json("_text", CART_SCHEMA).alias("c"),
-        F.array_contains(keys, "transactionNumber").alias("has_transaction_number"),
-    )
+    parsed = once(per_cart, {
+        "c": F.from_json("_text", CART_SCHEMA),
+        "has_transaction_number": F.array_contains(F.json_object_keys("_text"), "transactionNumber"),
+    })
     return parsed.filter(F.col("c.id").isNotNull()).select(
         "url", "page_id",
         F.col("c.id").alias("id"), F.col("c.userId").alias("userId"), F.col("c.timestamp").alias("timestamp"),

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Inputs whose rows carry per-row parsing work (JSON, regular expressions).
+ROW_HEAVY = ("topic_log", "sales_csv", "customers_csv", "products_csv", "employees_csv", "cart_pages")
+
 RAW_TABLES = (
     "countries_csv", "customers_csv", "employees_csv", "products_csv", "sales_csv",
     "city_rows", "category_rows", "topic_log", "cart_pages",
@@ -26,9 +29,23 @@ class RawTables:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return spread(df) if name in ROW_HEAVY else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than cores.
+
+    A large input read from many files already has more partitions than cores
+    and is returned as it is (no shuffle). A small input stored in a few large
+    row groups would otherwise parse its rows on only a few cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
