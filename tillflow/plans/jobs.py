@@ -313,3 +313,25 @@ def monthly_revenue_forecast_job(spark: SparkSession, raw_root: str) -> DataFram
 def sales_anomaly_flags_job(spark: SparkSession, raw_root: str) -> DataFrame:
     layers = Layers(spark, raw_root)
     return MD.sales_anomaly_flags(layers.sales, layers.products)
+
+
+# ------------------------------------------------------------ refresh and roll-ups
+
+def medallion_refresh_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write silver, enriched and gold tables in layer order; one row of counts per written table."""
+    from tillflow.plans.layers import medallion_refresh
+
+    tables = medallion_refresh(spark, raw_root, run_folder(spark, "medallion_refresh"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def weekly_active_customers_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Distinct buying customers per week, merged from daily sketches without re-reading sales."""
+    daily = write_table(ES.daily_customer_sketches(Layers(spark, raw_root).sales),
+                        f"{run_folder(spark, 'weekly_active_customers')}/daily_sketches")
+    return ES.roll_up_active_customers(daily, "week")

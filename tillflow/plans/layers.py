@@ -67,3 +67,35 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+SILVER_TABLES = ("countries", "cities", "categories", "customers", "employees", "products", "sales", "cart_lines")
+
+
+def medallion_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> dict[str, DataFrame]:
+    """Write the silver tables, then the enriched sales and gold tables built from the written silver.
+
+    Each layer is read back from the lake before the next is built, so every
+    table is computed once and the lineage of the gold jobs starts at stored
+    silver files rather than at the raw inputs.
+    """
+    from tillflow.plans import gold as G
+
+    built = Layers(spark, raw_root)
+    silver = {name: write_table(getattr(built, name), f"{lake_root}/silver/{name}") for name in SILVER_TABLES}
+    enriched = write_table(
+        enrich_sales(silver["sales"], silver["products"], silver["categories"], silver["employees"],
+                     silver["customers"], silver["cities"], silver["countries"]),
+        f"{lake_root}/gold/enriched_sales")
+    gold = {
+        "monthly_sales_trend": G.monthly_sales_trend(enriched),
+        "product_performance": G.product_performance(enriched),
+        "employee_metrics": G.employee_metrics(enriched),
+        "customer_metrics": G.customer_metrics(enriched),
+        "customer_distribution": G.customer_distribution(silver["customers"], silver["cities"], silver["countries"]),
+    }
+    out = {f"silver_{k}": v for k, v in silver.items()}
+    out["enriched_sales"] = enriched
+    for name, df in gold.items():
+        out[name] = write_table(df, f"{lake_root}/gold/{name}")
+    return out
