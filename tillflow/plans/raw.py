@@ -22,6 +22,9 @@ class RawTables:
     """Lazy readers for the raw inputs below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        # Times are stored and reported in UTC (hours of arrival, calendar
+        # dates of epoch times), whatever the cluster's default zone.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root.rstrip("/")
 
