@@ -3,6 +3,6 @@ SELECT topic, first_partition, first_offset, first_ts, last_ts, copies FROM (
   SELECT topic, value, count(*) AS copies,
          arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
          arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset,
-         min("timestamp") AS first_ts, max("timestamp") AS last_ts
+         timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts
   FROM topic_log GROUP BY topic, value
 ) WHERE copies >= 2
