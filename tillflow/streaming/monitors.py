@@ -18,6 +18,7 @@ from tillflow.operators.cleaning import first_per_key
 from tillflow.plans import messages as M
 from tillflow.plans.enrich import customer_dimension, product_dimension, revenue
 from tillflow.plans.layers import write_table
+from tillflow.plans.raw import spread
 from tillflow.functions.parse import discount_decimal
 from tillflow.sinks import keyed
 from tillflow.streaming.topic_loads import read_message_stream
@@ -27,7 +28,7 @@ _SEEN_SCHEMA = T.StructType([T.StructField("SalesID", T.IntegerType())])
 
 def _accepted_sales(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """Winning valid sale messages of this batch whose SalesID no earlier batch accepted, with arrival time."""
-    typed = M.type_messages(M.topic_messages(batch, E.SALES_TOPIC), E.SALES_TOPIC)
+    typed = M.type_messages(M.topic_messages(spread(batch), E.SALES_TOPIC), E.SALES_TOPIC)
     names = [f.name for f in E.SALES_TYPED.fields]
     valid = typed.filter(F.col("reject_reason").isNull()).select(*names, *M.ARRIVAL_ORDER)
     winners = first_per_key(valid, ["SalesID"], list(M.ARRIVAL_ORDER))
