@@ -33,20 +33,47 @@ def approx_distinct_customers_by_product(enriched: DataFrame) -> DataFrame:
         SK.sketch_estimate(SK.distinct_sketch("CustomerID")).alias("customers_est"))
 
 
+QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+
+
 def approx_revenue_percentiles_by_category(enriched: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of revenue per sale in each category.
 
-    ``percentile_approx`` keeps a bounded summary per group and returns values
-    that occur in the data, with rank error at most 1 / ``accuracy``.
+    ``percentile_approx`` keeps a bounded summary per group and returns a value
+    ``a`` that occurs in the data. Revenues repeat a lot (one price and
+    quantity per product), so the share of values at or below ``a`` can
+    overshoot the target by the size of a block of equal values. A second
+    grouped pass counts, per category, the values below and at or below
+    ``a`` and finds the largest value below ``a``; the answer is whichever of
+    the two has its share nearer the target.
     """
-    q = F.percentile_approx("Revenue", [0.5, 0.9, 0.99], accuracy)
-    return enriched.filter(F.col("Revenue").isNotNull()).groupBy("CategoryID").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "CategoryID", "n",
-        F.col("q")[0].cast("decimal(38,6)").alias("p50"),
-        F.col("q")[1].cast("decimal(38,6)").alias("p90"),
-        F.col("q")[2].cast("decimal(38,6)").alias("p99"),
+    rows = enriched.filter(F.col("Revenue").isNotNull()).select("CategoryID", "Revenue")
+    first = rows.groupBy("CategoryID").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("Revenue", [q for _, q in QUANTILES], accuracy).alias("a"),
     )
+    # One row per category: small, and bounded by the category dimension.
+    cand = first.select("CategoryID", "n", *[F.col("a")[i].alias(f"a_{name}") for i, (name, _) in enumerate(QUANTILES)])
+    joined = rows.join(F.broadcast(cand), rows.CategoryID.eqNullSafe(cand.CategoryID)).drop(cand.CategoryID)
+    aggs = []
+    for name, _ in QUANTILES:
+        a = F.col(f"a_{name}")
+        aggs += [
+            F.count_if(F.col("Revenue") <= a).alias(f"le_{name}"),
+            F.count_if(F.col("Revenue") < a).alias(f"lt_{name}"),
+            F.max(F.when(F.col("Revenue") < a, F.col("Revenue"))).alias(f"b_{name}"),
+        ]
+    second = joined.groupBy("CategoryID").agg(F.first("n").alias("n"),
+                                             *[F.first(f"a_{name}").alias(f"a_{name}") for name, _ in QUANTILES],
+                                             *aggs)
+    picked = []
+    for name, q in QUANTILES:
+        n = F.col("n")
+        miss_a = F.abs(F.col(f"le_{name}") / n - F.lit(q))
+        miss_b = F.abs(F.col(f"lt_{name}") / n - F.lit(q))
+        use_b = F.col(f"b_{name}").isNotNull() & (miss_b < miss_a)
+        picked.append(F.when(use_b, F.col(f"b_{name}")).otherwise(F.col(f"a_{name}")).cast("decimal(38,6)").alias(name))
+    return second.select("CategoryID", "n", *picked)
 
 
 def heavy_hitter_products(sales: DataFrame, min_share: float = 0.01, max_error_share: float = 0.001) -> DataFrame:
