@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.llm import pieces
+from tillflow.llm import pieces, quality
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,9 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text, per document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return pieces.round_trip(docs, piece_model())
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base measures, perplexity and the verdict of the quality rules, per document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    return quality.judge(docs).drop("lang")

@@ -145,3 +145,29 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         to = min(to, len(column))
         yield Texts(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Marks every key that occurs at least twice."""
+    out = np.zeros(len(keys), dtype=bool)
+    order = np.argsort(keys)
+    ranked = keys[order]
+    same = np.flatnonzero(ranked[1:] == ranked[:-1])
+    out[order[same]] = out[order[same + 1]] = True
+    return out
+
+
+def windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all runs of ``width`` consecutive words, and the word each starts at; none spans two texts."""
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    out = hashes[:n].copy()
+    for k in range(1, width):
+        out = out * _BASE + hashes[k:n + k]
+    inside = np.ones(n, dtype=bool)
+    for k in range(1, width):
+        ends = bounds[1:-1] - k
+        inside[ends[(ends >= 0) & (ends < n)]] = False
+    starts = np.flatnonzero(inside)
+    return mix(out[starts]), starts
