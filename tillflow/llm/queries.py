@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.llm import pieces, quality
+from tillflow.llm import pieces, quality, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +29,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base measures, perplexity and the verdict of the quality rules, per document."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     return quality.judge(docs).drop("lang")
+
+
+def _remainder(divisor: int) -> Column:
+    """The fold of a document: its id's checksum modulo ``divisor``."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents of two of three folds."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    lexicon = toxicity.learn(docs.join(toxicity.fit_rows(labels.filter(~held_out)), "doc_id"))
+    return toxicity.score(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_matches")
