@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import pieces, quality, toxicity
+from tillflow.llm import pages, pieces, quality, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
     lexicon = toxicity.learn(docs.join(toxicity.fit_rows(labels.filter(~held_out)), "doc_id"))
     return toxicity.score(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_matches")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return pages.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))

@@ -65,7 +65,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
     """Fingerprints of data[start:end] for runs in order that do not overlap."""
     out = np.empty(len(starts), dtype=np.uint64)
     values, at = _byte_values(fold), 0
@@ -115,12 +115,12 @@ class Texts:
 
     def word_hashes(self, fold: bool = False) -> np.ndarray:
         """A fingerprint per word; ``fold`` lower-cases A-Z first."""
-        return _hash_runs(self.data, *self.spans, fold)
+        return hash_runs(self.data, *self.spans, fold)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, ends and fingerprints of the non-empty lines."""
         starts, ends = self._runs(self.data != 0x0A)
-        return starts, ends, _hash_runs(self.data, starts, ends, False)
+        return starts, ends, hash_runs(self.data, starts, ends, False)
 
     def totals(self, marked: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""
