@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import pages, pieces, quality, toxicity
+from tillflow.llm import pages, pieces, quality, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every crawled page."""
     return pages.extract(table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document among 24 shards, and its shard once there is one more."""
+    tree = shards.even_tree(3, 2, 4)
+    placed = shards.place(table(spark, tables_dir, "documents"), tree, shards.with_new_region(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
