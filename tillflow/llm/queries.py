@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import pages, pieces, quality, shards, toxicity
+from tillflow.llm import leaks, pages, pieces, quality, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,11 @@ def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     tree = shards.even_tree(3, 2, 4)
     placed = shards.place(table(spark, tables_dir, "documents"), tree, shards.with_new_region(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = leaks.find_leaks(docs, table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
