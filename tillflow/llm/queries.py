@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import leaks, pages, pieces, quality, shards, toxicity
+from tillflow.llm import leaks, pages, pieces, quality, secrets, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = leaks.find_leaks(docs, table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document."""
+    found = secrets.scan(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def counted(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[kind]}")
+
+    return found.select("doc_id", *map(counted, range(3)), F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
