@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import leaks, pages, pieces, quality, secrets, shards, toxicity
+from tillflow.llm import leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(counted, range(3)), F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
                         secrets.listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their three-word shingles."""
+    return near_dups.group(table(spark, tables_dir, "documents").select("doc_id", "text"), width=3, percent=85)
