@@ -66,19 +66,14 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), first, add, lambda done: done["n"])
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Compare every whole document with every whole benchmark item.
+def _copies(text: str) -> list[Column]:
+    """Two checksums of a text; copies of a text are compared with the benchmark once."""
+    return [F.xxhash64(F.col(text)).alias("_text_a"), F.hash(F.col(text)).alias("_text_b")]
 
-    Returns the columns of ``docs`` without ``text``, and ``n_words``, ``n_hit``
-    (words inside a shared passage), ``item_ids`` (of the items sharing one, as sorted
-    strings) and ``contaminated``. A NULL or wordless text shares nothing. Rows are kept one
-    for one, and copies of a text are compared once; columns of these names are replaced.
-    """
-    spark = docs.sparkSession
-    added = ["n_words", "n_hit", "item_ids", "contaminated"]
-    docs = docs.drop(*(c for c in added if c != text))
-    copies = [F.xxhash64(F.col(text)).alias("_text_a"), F.hash(F.col(text)).alias("_text_b")]  # one text, one pair
 
+def _compare(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str) -> tuple[DataFrame, DataFrame]:
+    """Stored tables: the rows of ``docs`` without their texts, with ``n_words``; and the hits of each leaking text."""
+    spark = docs.sparkSession
     items = once(items.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("item")),
                  {"words": word_hashes(F.col("item"))}).filter(F.size("words") > 0).select("item_id", "words")
     stored = run_folder(spark, "leaks")
@@ -87,7 +82,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     sizes = items.select(F.size("words").alias("n")).filter(F.col("n") < WINDOW).distinct()
     short = sorted(r["n"] for r in sizes.collect())  # at most nine lengths
 
-    tokenised = once(docs.select(*(c for c in docs.columns if c != text), *copies, F.col(text).alias("_text")),
+    tokenised = once(docs.select(*(c for c in docs.columns if c != text), *_copies(text), F.col(text).alias("_text")),
                      {"_words": word_hashes(F.col("_text"))}).drop("_text")
     fingerprints(tokenised, "_words", short).withColumn("n_words", F.size("_words").cast("long")).drop(
         "_words").write.parquet(f"{stored}/prints")
@@ -106,12 +101,33 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     whole = windows(items, "words", "item_id").join(
         items.select("item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("length")), ["item_id", "length"]
     ).select("item_id", "window", "length").distinct()
-    texts = docs.select(*copies, F.col(text).alias("_text")).join(
+    texts = docs.select(*_copies(text), F.col(text).alias("_text")).join(
         suspects, ["_text_a", "_text_b"], "left_semi").groupBy("_text_a", "_text_b").agg(F.first("_text").alias("_text"))
     compared = windows(once(texts, {"_words": word_hashes(F.col("_text"))}).drop("_text"), "_words", "_text_a", "_text_b")
-    hits = compared.join(whole, ["window", "length"]).groupBy("_text_a", "_text_b").agg(
+    compared.join(whole, ["window", "length"]).groupBy("_text_a", "_text_b").agg(
         _covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"),
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    return printed.drop("prints").join(hits, ["_text_a", "_text_b"], "left").drop("_text_a", "_text_b").select(
+        F.array_sort(F.collect_set("item_id")).alias("item_ids")).write.parquet(f"{stored}/hits")
+    return printed.drop("prints"), spark.read.parquet(f"{stored}/hits")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Compare every whole document with every whole benchmark item.
+
+    Returns the columns of ``docs`` without ``text``, and ``n_words``, ``n_hit``
+    (words inside a shared passage), ``item_ids`` (of the items sharing one, as sorted
+    strings) and ``contaminated``. A NULL or wordless text shares nothing. Rows are kept one
+    for one; columns of these names are replaced.
+    """
+    added = ["n_words", "n_hit", "item_ids", "contaminated"]
+    docs = docs.drop(*(c for c in added if c != text))
+    rows, hits = _compare(docs, items, text, item_id, item_text)
+    return rows.join(hits, ["_text_a", "_text_b"], "left").select(
         *(c for c in docs.columns if c != text), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.col("n_hit").isNotNull().alias("contaminated"))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents that share no passage with the benchmark, unchanged."""
+    _, hits = _compare(docs.select(text), items, text, item_id, item_text)
+    keyed = docs.withColumns(dict(zip(("_text_a", "_text_b"), _copies(text))))
+    return keyed.join(hits, ["_text_a", "_text_b"], "left_anti").select(*docs.columns)
