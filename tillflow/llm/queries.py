@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
+from tillflow.llm import language_model, leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their three-word shingles."""
     return near_dups.group(table(spark, tables_dir, "documents").select("doc_id", "text"), width=3, percent=85)
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model trained on four of five folds."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
+    scored = language_model.score(docs.withColumn("held_out", held_out), ~F.col("held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
