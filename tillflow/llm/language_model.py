@@ -174,7 +174,9 @@ def _queries(shards: int):
                 contexts = distinct.view(np.uint8).reshape(-1, 8)[:, :_CONTEXT_BITS // 8]
                 trained = np.packbits(part.column(1).to_numpy(zero_copy_only=False).astype(bool)).tobytes()
                 sink = pa.BufferOutputStream()
-                carried = pa.RecordBatch.from_arrays([part.column(0)], ["carried"])
+                columns = part.column(0)
+                columns = pa.StructArray.from_arrays(columns.flatten(), [f.name for f in columns.type])  # all may be NULL
+                carried = pa.RecordBatch.from_arrays([columns], ["carried"])
                 with pa.ipc.new_stream(sink, carried.schema) as writer:
                     writer.write_batch(carried)
                 rows = []

@@ -68,7 +68,7 @@ def _covered(spans: Column) -> Column:
 
 def _copies(text: str) -> list[Column]:
     """Two checksums of a text; copies of a text are compared with the benchmark once."""
-    return [F.xxhash64(F.col(text)).alias("_text_a"), F.hash(F.col(text)).alias("_text_b")]
+    return [F.xxhash64(F.col(text)).alias("text_a"), F.hash(F.col(text)).alias("text_b")]
 
 
 def _compare(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str) -> tuple[DataFrame, DataFrame]:
@@ -82,14 +82,14 @@ def _compare(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_te
     sizes = items.select(F.size("words").alias("n")).filter(F.col("n") < WINDOW).distinct()
     short = sorted(r["n"] for r in sizes.collect())  # at most nine lengths
 
-    tokenised = once(docs.select(*(c for c in docs.columns if c != text), *_copies(text), F.col(text).alias("_text")),
-                     {"_words": word_hashes(F.col("_text"))}).drop("_text")
-    fingerprints(tokenised, "_words", short).withColumn("n_words", F.size("_words").cast("long")).drop(
-        "_words").write.parquet(f"{stored}/prints")
+    tokenised = once(docs.select(F.struct(*(c for c in docs.columns if c != text)).alias("carried"), *_copies(text),
+                                 F.col(text).alias("text")), {"words": word_hashes(F.col("text"))}).drop("text")
+    fingerprints(tokenised, "words", short).withColumn("n_words", F.size("words").cast("long")).drop(
+        "words").write.parquet(f"{stored}/prints")
     printed = spark.read.parquet(f"{stored}/prints")
     marks = fingerprints(items, "words", short).select(F.explode("prints").alias("print")).distinct()
-    suspects = printed.select("_text_a", "_text_b", F.explode("prints").alias("print")).join(
-        marks, "print", "left_semi").select("_text_a", "_text_b").distinct()
+    suspects = printed.select("text_a", "text_b", F.explode("prints").alias("print")).join(
+        marks, "print", "left_semi").select("text_a", "text_b").distinct()
 
     def windows(rows: DataFrame, words: str, *keys: str) -> DataFrame:
         def located(n: int) -> Column:
@@ -101,10 +101,10 @@ def _compare(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_te
     whole = windows(items, "words", "item_id").join(
         items.select("item_id", F.least(F.size("words"), F.lit(WINDOW)).alias("length")), ["item_id", "length"]
     ).select("item_id", "window", "length").distinct()
-    texts = docs.select(*_copies(text), F.col(text).alias("_text")).join(
-        suspects, ["_text_a", "_text_b"], "left_semi").groupBy("_text_a", "_text_b").agg(F.first("_text").alias("_text"))
-    compared = windows(once(texts, {"_words": word_hashes(F.col("_text"))}).drop("_text"), "_words", "_text_a", "_text_b")
-    compared.join(whole, ["window", "length"]).groupBy("_text_a", "_text_b").agg(
+    texts = docs.select(*_copies(text), F.col(text).alias("text")).join(
+        suspects, ["text_a", "text_b"], "left_semi").groupBy("text_a", "text_b").agg(F.first("text").alias("text"))
+    compared = windows(once(texts, {"words": word_hashes(F.col("text"))}).drop("text"), "words", "text_a", "text_b")
+    compared.join(whole, ["window", "length"]).groupBy("text_a", "text_b").agg(
         _covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids")).write.parquet(f"{stored}/hits")
     return printed.drop("prints"), spark.read.parquet(f"{stored}/hits")
@@ -121,13 +121,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     added = ["n_words", "n_hit", "item_ids", "contaminated"]
     docs = docs.drop(*(c for c in added if c != text))
     rows, hits = _compare(docs, items, text, item_id, item_text)
-    return rows.join(hits, ["_text_a", "_text_b"], "left").select(
-        *(c for c in docs.columns if c != text), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return rows.join(hits, ["text_a", "text_b"], "left").select(
+        "carried.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.col("n_hit").isNotNull().alias("contaminated"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """The documents that share no passage with the benchmark, unchanged."""
-    _, hits = _compare(docs.select(text), items, text, item_id, item_text)
-    keyed = docs.withColumns(dict(zip(("_text_a", "_text_b"), _copies(text))))
-    return keyed.join(hits, ["_text_a", "_text_b"], "left_anti").select(*docs.columns)
+    _, hits = _compare(docs.select(text, F.lit(0).alias("none")), items, text, item_id, item_text)
+    return docs.select(F.struct(*docs.columns).alias("carried"), *_copies(text)).join(
+        hits, ["text_a", "text_b"], "left_anti").select("carried.*")
