@@ -5,9 +5,10 @@ hexadecimal runs. Other keys have no form, but they are random strings. Each lon
 token is read in the narrowest encoding that holds it (hexadecimal, lower-case
 letters with digits, or base 64), and three tests compare it with a uniform draw from that
 alphabet: the chi-squared test of character counts, the runs test, and the
-correlation of neighbours. Its score is the largest deviation.
+correlation of neighbours. Its score is the largest deviation per character: that of
+words stays the same as they get longer, that of random strings shrinks.
 
-Which score is low enough depends on the length, since short words can look random by
+Which score is low enough depends on the length too, since a short word can look random by
 chance. Words of letters alone serve as the measure: among tokens of each length
 class, the limit is the largest score at which the rate of such words says that at
 most ``FALSE_SHARE`` of the findings would be false.
@@ -25,10 +26,10 @@ from tillflow.session import run_folder
 
 #: Share of findings that may be ordinary words.
 FALSE_SHARE = 0.01
-#: Shorter tokens are not tested.
-LEAST_LENGTH = 20
-#: Scores are counted in steps of a tenth up to this one.
-TOP_SCORE = 20
+#: Shorter tokens are not tested; words of letters alone are measured from this length on.
+LEAST_LENGTH, LEAST_WORD = 20, 16
+#: Scores are counted in thousandths up to this one.
+TOP_STEP = 200
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -36,7 +37,7 @@ _ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}={{0,2}}"
+_TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_WORD},}}={{0,2}}"
 _ENCODINGS = (("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
               ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"))
 
@@ -115,7 +116,7 @@ def deviation(token: Column) -> Column:
 def _limits(tokens: DataFrame) -> dict[int, float]:
     """Highest score that counts as random, per length class.
 
-    ``tokens`` has ``size`` (length class), ``word`` (letters alone) and ``step`` (score in tenths). At most 32 classes
+    ``tokens`` has ``size`` (length class), ``word`` (letters alone) and ``step`` (score in thousandths). At most 32 classes
     come back. Words of shorter classes count too: they look random more easily, so the limit errs to the safe side.
     """
     counts = tokens.groupBy("size", "step").agg(
@@ -124,7 +125,7 @@ def _limits(tokens: DataFrame) -> dict[int, float]:
     for size in {r["size"] for r in counts}:
         words = sum(r["words"] for r in counts if r["size"] <= size)
         others = sum(r["others"] for r in counts if r["size"] == size)
-        for step in range(TOP_SCORE * 10 + 1):
+        for step in range(TOP_STEP):
             low_words = sum(r["words"] for r in counts if r["size"] <= size and r["step"] <= step)
             found = sum(r["others"] for r in counts if r["size"] == size and r["step"] <= step)
             if found and others * (low_words + 1) / (words + 1) <= FALSE_SHARE * found:
@@ -144,10 +145,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.drop(*(c for c in ("base", "spans", "_tokens") if c != text))
     value = F.coalesce(F.col(text), F.lit(""))
     found = once(docs, {"base": known_forms(value), "_tokens": F.when(value.rlike(_TOKEN), _located(value, _TOKEN, 3))})
-    found = once(found.withColumnRenamed("_tokens", "_found"), {"_tokens": F.transform("_found", lambda s: F.struct(
+    tested = F.filter("_found", lambda s: ~s["value"].rlike("[0-9]") | (
+        (F.length(s["value"]) >= LEAST_LENGTH) & s["value"].rlike("[A-Za-z]")))  # numbers alone are no keys
+    found = once(found.withColumnRenamed("_tokens", "_found"), {"_tokens": F.transform(tested, lambda s: F.struct(
         s.alias("span"), F.floor(F.log2(F.length(s["value"]))).cast("int").alias("size"),
         (~s["value"].rlike("[0-9]")).alias("word"),
-        F.least(F.ceil(10 * deviation(s["value"])), F.lit(10 * TOP_SCORE)).cast("int").alias("step")))}).drop("_found")
+        F.least(F.ceil(1000 * deviation(s["value"]) / F.length(s["value"])), F.lit(TOP_STEP)).cast("int").alias("step")))}).drop("_found")
     stored = run_folder(spark, "secrets")
     found.write.parquet(stored)
     found = spark.read.parquet(stored)
