@@ -18,9 +18,9 @@ def value_text(value: Column) -> Column:
 def decode_status(value: Column) -> Column:
     """NULL for a value holding exactly one JSON object, else the reason it does not.
 
-    The bytes must be valid UTF-8. The text must parse as a JSON object, and
-    wrapping it in brackets must give a one-element JSON array, which rules out
-    trailing text or a second object after the first.
+    The bytes must be valid UTF-8. The text must parse as a JSON object by the
+    strict rules, double quotes included. It must also parse both as the only element of an
+    array and as the only field of an object; no text that goes on after its object does both.
     """
     return decode_status_of_text(value_text(value), value)
 
@@ -28,8 +28,10 @@ def decode_status(value: Column) -> Column:
 def decode_status_of_text(text: Column, value: Column) -> Column:
     """:func:`decode_status` given the value already read as text."""
     keys = F.json_object_keys(text)
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    single_object = keys.isNotNull() & F.coalesce(F.size(as_array) == 1, F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)["v"]
+    single_object = keys.isNotNull() & as_field.isNotNull() & F.coalesce(F.size(as_array) == 1, F.lit(False))
     return (
         F.when(value.isNull() | ~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
         .when(~single_object, F.lit(NOT_JSON_OBJECT))
@@ -51,11 +53,6 @@ def decode_text_fields(text: Column, names: list[str]) -> Column:
     return F.from_json(text, schema)
 
 
-def present_keys(value: Column) -> Column:
-    """The keys of the outermost JSON object, to tell absent keys from JSON null."""
-    return F.json_object_keys(value_text(value))
-
-
 def encode_json(*cols: str | Column) -> Column:
     """A row as a UTF-8 JSON object; NULL values are written as JSON null, none is left out."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")

@@ -80,7 +80,7 @@ def customer_metrics(enriched: DataFrame) -> DataFrame:
         .groupBy("CustomerID")
         .agg(
             F.max("CustomerName").alias("CustomerName"),
-            F.count_distinct("SalesID").alias("transactions"),
+            F.count("SalesID").alias("transactions"),
             F.sum("Quantity").cast("bigint").alias("units"),
             F.sum("Revenue").cast("decimal(38,6)").alias("revenue"),
             F.min("SalesDate").alias("first_purchase"),

@@ -242,10 +242,10 @@ def product_snapshot_changes_job(spark: SparkSession, raw_root: str) -> DataFram
 
 
 def _snapshot_pair(lines: DataFrame) -> tuple[str, str]:
-    """The previous and the latest snapshot dates."""
+    """The previous and the latest snapshot dates; with a single snapshot the previous one is '' and holds no lines."""
     dates = [r["d"] for r in lines.select(S.snapshot_date().alias("d")).filter(F.col("d") != "").distinct()
              .orderBy(F.col("d").desc()).limit(2).collect()]
-    return (dates[1] if len(dates) > 1 else dates[0]), dates[0]
+    return (dates[1] if len(dates) > 1 else ""), dates[0]
 
 
 def product_snapshot_merge_job(spark: SparkSession, raw_root: str) -> DataFrame:

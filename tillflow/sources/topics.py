@@ -55,7 +55,7 @@ def publish_csv_extracts(spark: SparkSession, landing_root: str, sink: str | dic
     for topic, folder, columns in sources:
         if topic == E.PRODUCTS_TOPIC:
             snapshot = latest_product_snapshot(spark, landing_root)
-            folder = f"{landing_root}/products/{snapshot}"
+            folder = f"{landing_root}/products/{snapshot or ''}"
         lines = CSV.csv_directory_files(spark, folder, columns, header=True)
         frames.append(as_messages(lines, topic, columns))
     messages = frames[0].unionByName(frames[1]).unionByName(frames[2])
