@@ -2,18 +2,13 @@
 
 * Distinct counts use HyperLogLog sketches (``hll_sketch_agg``); the sketches
   merge, so daily sketches roll up into weeks and months without the raw rows.
-* Frequent items use a Misra-Gries summary of at most ``k`` counters per task,
-  built from vectorised counts of each Arrow batch, then summed across tasks.
-  Each estimate is low by at most N / (k + 1).
+* Frequent items use the built-in sketch of a bounded number of counters.
 * Samples include a row when a hash of its key and a seed falls below the
   fraction, so inclusion depends on the key and seed only and is repeatable.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,44 +31,22 @@ def merge_sketches(sketch: Column | str) -> Column:
     return F.hll_union_agg(sketch)
 
 
-def _misra_gries(key: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[key].dropna()
-            seen += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from all and drop the non-positive.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.values.astype("int64")})
-        total = pd.DataFrame({"item": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True).astype({"item": "Int64"})
-
-    return summarise
-
-
 def frequent_items(df: DataFrame, key: str, min_share: float, max_error_share: float) -> DataFrame:
     """Items holding at least ``min_share`` of the non-NULL rows, with estimated counts.
 
-    One pass: each task keeps a Misra-Gries summary with enough counters that
-    every estimate is low by at most ``max_error_share`` of the rows. An item
+    One pass: a frequent-items sketch tracks enough items that every estimate is
+    off by less than half of ``max_error_share`` of the rows, and the rows are counted beside it. An item
     is reported when its estimate reaches ``min_share - max_error_share / 2``,
     so all items at ``min_share`` are reported and none below
     ``min_share - max_error_share``.
     """
-    k = int(1 / (max_error_share / 2)) + 1
-    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        _misra_gries(key, k), "item bigint, count bigint")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"))
-    n = merged.filter(F.col("item").isNull()).select("est").first()
-    total = n["est"] if n and n["est"] else 0
-    threshold = (min_share - max_error_share / 2) * total
-    return merged.filter(F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold))).select(
-        F.col("item").alias(key), F.col("est").cast("double").alias("est_count"))
+    most = int(1 / (min_share - max_error_share)) + 1
+    tracked = max(most, int(8 / max_error_share))
+    found = df.filter(F.col(key).isNotNull()).agg(
+        F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).filter(
+        F.col("count") >= (min_share - max_error_share / 2) * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("est_count"))
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

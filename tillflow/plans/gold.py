@@ -128,12 +128,17 @@ def daily_revenue_by_country(enriched: DataFrame) -> DataFrame:
 
 
 def revenue_cube(enriched: DataFrame) -> DataFrame:
-    """Totals over all subsets of (CountryID, CategoryID, month); ``rolled_up`` marks totalled dimensions."""
+    """Totals over all subsets of (CountryID, CategoryID, month); ``rolled_up`` marks totalled dimensions.
+
+    Sales are summed per full combination first, so only those sums are repeated for the subsets.
+    """
     return (
         enriched.filter(F.col("SalesDate").isNotNull())
-        .withColumn("month", month_of())
+        .groupBy("CountryID", "CategoryID", month_of().alias("month"))
+        .agg(*_sums())
         .cube("CountryID", "CategoryID", "month")
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *_sums())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("sales").alias("sales"),
+             F.sum("units").alias("units"), F.sum("revenue").cast("decimal(38,6)").alias("revenue"))
         .select("rolled_up", "CountryID", "CategoryID", "month", "sales", "units", "revenue")
     )
 
