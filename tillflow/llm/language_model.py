@@ -37,9 +37,9 @@ PRIOR = 200.0
 #: Part of each word's count that goes to unknown words.
 DISCOUNT = 0.5
 #: Tokens whose counts one shard holds, about.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 #: Bytes of text that one task turns into queries together.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what is before its first word
 _CONTEXT_BITS = 40
@@ -176,13 +176,15 @@ def _queries(shards: int):
                 sink = pa.BufferOutputStream()
                 columns = part.column(0)
                 columns = pa.StructArray.from_arrays(columns.flatten(), [f.name for f in columns.type])  # all may be NULL
-                carried = pa.RecordBatch.from_arrays([columns], ["carried"])
+                carried = pa.RecordBatch.from_arrays([columns, pa.array(n)], ["carried", "n_tokens"])
                 with pa.ipc.new_stream(sink, carried.schema) as writer:
                     writer.write_batch(carried)
                 rows = []
                 narrow = np.uint16 if len(texts) < 1 << 16 else np.uint32
                 for s in range(shards):
                     w, p, t = (slice(c[s], c[s + 1]) for c in (cut, pair_cut, token_cut))
+                    if s and w.start == w.stop:
+                        continue  # no text of the slice has a word there
                     rows.append((s, task << 32 | number, len(texts), None if s else sink.getvalue().to_pybytes(), trained,
                                  words[w].tobytes(), per_word[w].tobytes(), contexts[p].tobytes(), per_pair[p].tobytes(),
                                  owner[t].astype(narrow).tobytes()))
@@ -200,33 +202,34 @@ _QUERY_TYPES = ", ".join(f"{c} {t}" for c, t in zip(_QUERY_NAMES, ["int", "long"
 
 def _answer(rows: list[dict], tokens: int) -> Iterator[dict]:
     """Train the trie of one shard on its rows, then sum up what it knows of each text."""
-    words, pairs, trained, owners = [], [], [], []
-    for row in rows:
-        words.append(np.frombuffer(row["words"], np.uint64))
-        narrow = np.uint16 if row["n"] < 1 << 16 else np.uint32
-        owners.append(np.frombuffer(row["owners"], narrow))
+    words = [np.frombuffer(row["words"], np.uint64) for row in rows]
+    owners = [np.frombuffer(row["owners"], np.uint16 if row["n"] < 1 << 16 else np.uint32) for row in rows]
+    per_pair = [np.frombuffer(row["per_pair"], np.uint32) for row in rows]
     known, place = np.unique(np.concatenate(words), return_inverse=True)
-    at = 0
-    for row, own, owner in zip(rows, words, owners):
-        raw = np.zeros((len(row["contexts"]) * 8 // _CONTEXT_BITS, 8), dtype=np.uint8)
+    pairs, trained, at = [], [], 0
+    for row, own, owner, sizes in zip(rows, words, owners, per_pair):
+        raw = np.zeros((len(sizes), 8), dtype=np.uint8)
         raw[:, :_CONTEXT_BITS // 8] = np.frombuffer(row["contexts"], np.uint8).reshape(len(raw), -1)
         number = np.repeat(place[at:at + len(own)].astype(np.uint64), np.frombuffer(row["per_word"], np.uint32))
         at += len(own)
         pairs.append(number << np.uint64(_CONTEXT_BITS) | raw.view(np.uint64).ravel())
         flags = np.unpackbits(np.frombuffer(row["trained"], np.uint8))[owner]
-        per_pair = np.frombuffer(row["per_pair"], np.uint32).astype(np.int64)
-        trained.append(np.add.reduceat(flags, np.cumsum(per_pair) - per_pair, dtype=np.int64) if len(owner) else per_pair)
+        firsts = np.cumsum(sizes, dtype=np.int64) - sizes
+        trained.append(np.add.reduceat(flags, firsts, dtype=np.int32) if len(owner) else np.empty(0, np.int32))
     asked, which = np.unique(np.concatenate(pairs), return_inverse=True)
+    del pairs, words, place
+    which = which.astype(np.int32)
     pair_counts = np.bincount(which, np.concatenate(trained), len(asked)).astype(np.int64)
-    owner = (asked >> np.uint64(_CONTEXT_BITS)).astype(np.int64)
+    owner = (asked >> np.uint64(_CONTEXT_BITS)).astype(np.int32)
     counts = np.bincount(owner, pair_counts, len(known)).astype(np.int64)
 
     # The trie holds what occurs in the training texts, with its words numbered anew.
     kept, seen = counts > 0, pair_counts > 0
-    renumbered = np.cumsum(kept) - 1
-    keys = renumbered[owner[seen]].astype(np.uint64) << np.uint64(_CONTEXT_BITS) | asked[seen] & np.uint64((1 << _CONTEXT_BITS) - 1)
+    low = np.uint64((1 << _CONTEXT_BITS) - 1)
+    keys = (np.cumsum(kept) - 1)[owner[seen]].astype(np.uint64) << np.uint64(_CONTEXT_BITS) | asked[seen] & low
     trie = Trie(known[kept], counts[kept], keys, pair_counts[seen], tokens)
     n_words = int(kept.sum())
+    del keys, seen, pair_counts
 
     number = trie.find(known)
     count = np.where(number >= 0, np.append(trie.counts, 0)[number], 0)
@@ -235,23 +238,23 @@ def _answer(rows: list[dict], tokens: int) -> Iterator[dict]:
         single = np.where(count > 0, np.log10(PRIOR * (count - DISCOUNT) / tokens) - np.log10(count + PRIOR), 0)
     model = single[owner]
     found = np.flatnonzero(number[owner] >= 0)
-    model[found] += trie.gain(number[owner[found]], asked[found] & np.uint64((1 << _CONTEXT_BITS) - 1))
+    model[found] += trie.gain(number[owner[found]], asked[found] & low)
+    del asked, found
     at = 0
-    for row, texts in zip(rows, owners):
-        per_pair = np.frombuffer(row["per_pair"], np.uint32)
-        pair = np.repeat(which[at:at + len(per_pair)], per_pair)
-        at += len(per_pair)
-        sums = [np.bincount(texts, values, row["n"]) for values in
-                (np.ones(len(pair)), (count > 0)[owner[pair]], base[owner[pair]], model[pair])]
+    for row, texts, sizes in zip(rows, owners, per_pair):
+        pair = np.repeat(which[at:at + len(sizes)], sizes)
+        at += len(sizes)
+        touched = np.flatnonzero(np.bincount(texts, minlength=row["n"]))
+        sums = [np.bincount(texts, values, row["n"])[touched] for values in ((count > 0)[owner[pair]], base[owner[pair]], model[pair])]
         yield {"shard": row["shard"], "slice": row["slice"], "n_words": n_words, "carried": row["carried"],
-               "sums": np.concatenate(sums).astype(np.float64).tobytes()}
+               "texts": touched.astype(texts.dtype).tobytes(), "sums": np.concatenate(sums).astype(np.float32).tobytes()}
 
 
 def _answers(tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         schema = pa.schema([("shard", pa.int32()), ("slice", pa.int64()), ("n_words", pa.int64()),
-                            ("carried", pa.binary()), ("sums", pa.binary())])
+                            ("carried", pa.binary()), ("texts", pa.binary()), ("sums", pa.binary())])
         for batch in batches:
             for row in batch.to_pylist():
                 if held and held[0]["shard"] != row["shard"]:
@@ -294,7 +297,7 @@ def score(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
                            F.col(text).alias("text"))
     stored = run_folder(spark, "language-model")
     source.mapInArrow(_queries(shards), _QUERY_TYPES).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
-        _answers(max(tokens, 1)), "shard int, slice long, n_words long, carried binary, sums binary").write.parquet(stored)
+        _answers(max(tokens, 1)), "shard int, slice long, n_words long, carried binary, texts binary, sums binary").write.parquet(stored)
     answers = spark.read.parquet(stored)
     words = answers.select("shard", "n_words").distinct().agg(F.sum("n_words")).first()[0] or 0
     unknown = math.log10(DISCOUNT * words / tokens) if tokens else 0.0
@@ -303,7 +306,12 @@ def score(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
     def combine(rows: pa.Table) -> pa.Table:
         carried = next(c for c in rows.column("carried").to_pylist() if c is not None)
         texts = pa.ipc.open_stream(carried).read_all()
-        n, known, base, model = sum(np.frombuffer(s, np.float64) for s in rows.column("sums").to_pylist()).reshape(4, -1)
+        n = texts.column("n_tokens").to_numpy()
+        narrow = np.uint16 if len(n) < 1 << 16 else np.uint32
+        totals = np.zeros((3, len(n)))
+        for own, sums in zip(rows.column("texts").to_pylist(), rows.column("sums").to_pylist()):
+            totals[:, np.frombuffer(own, narrow)] += np.frombuffer(sums, np.float32).reshape(3, -1)
+        known, base, model = totals
         missing = n - known
         empty = None if tokens else np.ones(len(n), dtype=bool)
         return pa.Table.from_arrays(
