@@ -100,3 +100,37 @@ def test_forecasts_start_after_the_last_month_and_count_quiet_months(spark):
     months = [dt.date(2024, m, 1) for m in (4, 5, 6)]
     assert [got[2, m] for m in months] == [40, 50, 60]
     assert [got[1, m] for m in months] == [0, 0, 0]
+
+
+def test_unusual_sales_are_flagged_by_month(spark):
+    rows = [(k, 1, dt.date(2024, 1 + k % 2, 1 + k // 2 % 28), 2 + k % 3, (2 + k % 3) * (10.0 if k % 2 == 0 else 20.0), 0.0) for k in range(120)]
+    rows += [(900, 1, dt.date(2024, 1, 9), 60, 600.0, 0.0), (901, 1, dt.date(2024, 1, 9), 2, 40.0, 0.0), (902, 1, dt.date(2024, 2, 9), 2, 40.0, 0.9)]
+    sales = spark.createDataFrame(rows, "SalesID int, ProductID int, SalesDate date, Quantity int, TotalPrice double, Discount double")
+    flagged = MD.sales_anomaly_flags(sales, spark.createDataFrame([(1,)], "ProductID int"))
+    assert {r.SalesID for r in flagged.collect()} == {900, 901, 902}  # a quantity, January's sale at February's price, a discount
+
+
+def test_customers_are_recommended_products_of_their_kind(spark):
+    # Two made-up groups of customers, each buying from ten products of its own.
+    rows = [(c, 10 * (c % 2) + (c + k) % 10) for c in range(60) for k in range(6)]
+    found = MD.product_recommendations(spark.createDataFrame(rows, "CustomerID int, ProductID int"), top=8).collect()
+    assert len(found) == 60 * 8
+    assert sum(r.ProductID // 10 == r.CustomerID % 2 for r in found if r["rank"] <= 6) > 0.95 * 60 * 6
+
+
+def test_weekly_buyers_match_exact_counts(spark, small_dir):
+    from tillflow.plans import jobs
+    from tillflow.plans.layers import Layers
+
+    sales = Layers(spark, small_dir).sales.filter(F.col("SalesDate").isNotNull() & F.col("CustomerID").isNotNull())
+    exact = {r[0]: r[1] for r in sales.groupBy(F.trunc("SalesDate", "week")).agg(F.count_distinct("CustomerID")).collect()}
+    for row in jobs.weekly_active_customers_job(spark, small_dir).collect():
+        if exact.get(row["period"]):
+            assert abs(row["active_est"] - exact[row["period"]]) <= max(1, 0.1 * exact[row["period"]])
+
+
+def test_a_refresh_stores_every_layer(spark, small_dir):
+    from tillflow.plans import jobs
+
+    counts = {r[0]: r[1] for r in jobs.medallion_refresh_job(spark, small_dir).select("table", "rows").collect()}
+    assert {"silver_sales", "enriched_sales", "monthly_sales_trend"} <= {name.split("/")[-1] for name in counts}
