@@ -21,10 +21,14 @@ def keep_prose(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id. Repeated rows go too."""
-    kept = near_dups.group(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").withColumn(
-        "_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates: the one with the smallest id. Repeated rows go too.
+
+    A document without an id can't be told from its copies by it, and stays.
+    """
+    kept = near_dups.group(docs).filter("kept").select("doc_id").distinct()
+    named = docs.filter(F.col("doc_id").isNotNull())
+    single = named.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return single.select(*docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
