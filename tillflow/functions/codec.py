@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 INVALID_UTF8 = "invalid_utf8"
 NOT_JSON_OBJECT = "not_json_object"
 
+_AFTER = "after the value"
+
 
 def value_text(value: Column) -> Column:
     """The value bytes as text (no validation; see :func:`decode_status`)."""
@@ -19,8 +21,8 @@ def decode_status(value: Column) -> Column:
     """NULL for a value holding exactly one JSON object, else the reason it does not.
 
     The bytes must be valid UTF-8. The text must parse as a JSON object by the
-    strict rules, double quotes included. It must also parse both as the only element of an
-    array and as the only field of an object; no text that goes on after its object does both.
+    strict rules, double quotes included. It is parsed in an array, with a mark
+    after it; text that goes on after its object never leaves the mark in second place.
     """
     return decode_status_of_text(value_text(value), value)
 
@@ -28,10 +30,8 @@ def decode_status(value: Column) -> Column:
 def decode_status_of_text(text: Column, value: Column) -> Column:
     """:func:`decode_status` given the value already read as text."""
     keys = F.json_object_keys(text)
-    strict = {"allowSingleQuotes": "false"}
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
-    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)["v"]
-    single_object = keys.isNotNull() & as_field.isNotNull() & F.coalesce(F.size(as_array) == 1, F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    single_object = keys.isNotNull() & F.coalesce(F.slice(listed, 2, 2) == F.array(F.lit(_AFTER)), F.lit(False))
     return (
         F.when(value.isNull() | ~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
         .when(~single_object, F.lit(NOT_JSON_OBJECT))

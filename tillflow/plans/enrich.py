@@ -51,20 +51,26 @@ def customer_dimension(customers: DataFrame, cities: DataFrame, countries: DataF
     )
 
 
-def enrich_sales(sales: DataFrame, products: DataFrame, categories: DataFrame, employees: DataFrame,
-                 customers: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per sale with its attributes and Revenue; unmatched keys give NULL attributes."""
-    staff = employees.select(F.col("EmployeeID").alias("SalesPersonID"), F.col("FullName").alias("EmployeeName"))
-    joined = (
-        sales.join(product_dimension(products, categories), "ProductID", "left")
-        .join(staff, "SalesPersonID", "left")
-        .join(customer_dimension(customers, cities, countries), "CustomerID", "left")
-    )
+def price_sales(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per sale with its product, category and Revenue: all that reports on products and months need."""
     discount = discount_decimal(F.col("Discount"))
-    return joined.select(
+    return sales.join(product_dimension(products, categories), "ProductID", "left").select(
         "SalesID", "SalesDate", "Quantity", discount.alias("Discount"), "Price",
         revenue(F.col("Quantity"), F.col("Price"), discount).alias("Revenue"),
-        "ProductID", "ProductName", "CategoryID", "CategoryName", "SalesPersonID", "EmployeeName",
-        "CustomerID", "CustomerName", F.col("CityID").cast("int").alias("CityID"), "CityName",
-        F.col("CountryID").cast("bigint").alias("CountryID"), "CountryName",
+        "ProductID", "ProductName", "CategoryID", "CategoryName", "SalesPersonID", "CustomerID",
     )
+
+
+def with_staff(sales: DataFrame, employees: DataFrame) -> DataFrame:
+    """Add the salesperson's name."""
+    staff = employees.select(F.col("EmployeeID").alias("SalesPersonID"), F.col("FullName").alias("EmployeeName"))
+    return sales.join(staff, "SalesPersonID", "left")
+
+
+def enrich_sales(sales: DataFrame, products: DataFrame, categories: DataFrame, employees: DataFrame,
+                 customers: DataFrame, cities: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per sale with its attributes and Revenue; unmatched keys give NULL attributes."""
+    joined = with_staff(price_sales(sales, products, categories), employees).join(
+        customer_dimension(customers, cities, countries), "CustomerID", "left")
+    return joined.withColumns({"CityID": F.col("CityID").cast("int"), "CountryID": F.col("CountryID").cast("bigint")}).select(
+        *ENRICHED_COLUMNS)

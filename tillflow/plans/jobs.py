@@ -18,7 +18,7 @@ from tillflow.plans import silver as S
 from tillflow.plans import snapshots as SN
 from tillflow.plans.bronze import bronze_layer
 from tillflow.plans.raw import RawTables
-from tillflow.plans.enrich import enrich_sales
+from tillflow.plans.enrich import enrich_sales, with_staff
 from tillflow.plans.layers import Layers, write_table
 from tillflow.session import run_folder
 
@@ -80,19 +80,20 @@ def _enriched(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def monthly_sales_trend_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _write(spark, "monthly_sales_trend", G.monthly_sales_trend(_enriched(spark, raw_root)))
+    return _write(spark, "monthly_sales_trend", G.monthly_sales_trend(Layers(spark, raw_root).priced_sales))
 
 
 def product_performance_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _write(spark, "product_performance", G.product_performance(_enriched(spark, raw_root)))
+    return _write(spark, "product_performance", G.product_performance(Layers(spark, raw_root).priced_sales))
 
 
 def top_products_per_category_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return G.top_products_per_category(G.product_performance(_enriched(spark, raw_root)))
+    return G.top_products_per_category(G.product_performance(Layers(spark, raw_root).priced_sales))
 
 
 def employee_metrics_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _write(spark, "employee_metrics", G.employee_metrics(_enriched(spark, raw_root)))
+    layers = Layers(spark, raw_root)
+    return _write(spark, "employee_metrics", G.employee_metrics(with_staff(layers.priced_sales, layers.employees)))
 
 
 def customer_metrics_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -114,11 +115,11 @@ def revenue_cube_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def salesperson_monthly_rank_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return G.salesperson_monthly_rank(_enriched(spark, raw_root))
+    return G.salesperson_monthly_rank(Layers(spark, raw_root).priced_sales)
 
 
 def discount_depth_by_category_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return G.discount_depth_by_category(_enriched(spark, raw_root))
+    return G.discount_depth_by_category(Layers(spark, raw_root).priced_sales)
 
 
 def employee_tenure_by_city_job(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans import carts as C
 from tillflow.plans import silver as S
-from tillflow.plans.enrich import enrich_sales
+from tillflow.plans.enrich import enrich_sales, price_sales
 from tillflow.plans.raw import RawTables
 
 
@@ -54,6 +54,10 @@ class Layers:
     def cart_lines(self) -> DataFrame:
         return C.silver_cart_lines(self.raw.cart_pages)
 
+    @cached_property
+    def priced_sales(self) -> DataFrame:
+        return price_sales(self.sales, self.products, self.categories)
+
     @cached_property
     def enriched_sales(self) -> DataFrame:
         return enrich_sales(self.sales, self.products, self.categories, self.employees, self.customers,
