@@ -5,31 +5,27 @@ hexadecimal runs. Other keys have no form, but they are random strings. Each lon
 token is read in the narrowest encoding that holds it (hexadecimal, lower-case
 letters with digits, or base 64), and three tests compare it with a uniform draw from that
 alphabet: the chi-squared test of character counts, the runs test, and the
-correlation of neighbours. Its score is the largest deviation per character: that of
-words stays the same as they get longer, that of random strings shrinks.
-
-Which score is low enough depends on the length too, since a short word can look random by
-chance. Words of letters alone serve as the measure: among tokens of each length
-class, the limit is the largest score at which the rate of such words says that at
-most ``FALSE_SHARE`` of the findings would be false.
+correlation of neighbours. A token counts as random if its largest deviation is one that
+random strings of its length and alphabet stay within, but for one in a hundred. So the verdict
+on a token depends on that token alone.
 
 Everything is made of built-in functions: no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.projection import once
-from tillflow.session import run_folder
 
-#: Share of findings that may be ordinary words.
-FALSE_SHARE = 0.01
-#: Shorter tokens are not tested; words of letters alone are measured from this length on.
-LEAST_LENGTH, LEAST_WORD = 20, 16
-#: Scores are counted in thousandths up to this one.
-TOP_STEP = 200
+#: Share of random strings that must be found.
+FOUND_SHARE = 0.99
+#: Shorter tokens are not tested. From the second length on, the limit stays the same.
+LEAST_LENGTH, LAST_LENGTH = 20, 64
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -37,7 +33,7 @@ _ASSIGN = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
-_TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_WORD},}}={{0,2}}"
+_TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}={{0,2}}"
 _ENCODINGS = (("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
               ("", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"))
 
@@ -102,37 +98,35 @@ def _statistics(codes: Column, size: int) -> Column:
     return F.greatest(uniformity, runs, correlation)
 
 
-def deviation(token: Column) -> Column:
-    """How far a token is from a random string in its encoding, in standard deviations of the worst test."""
+@lru_cache(maxsize=None)
+def _limits(size: int) -> list[float]:
+    """Deviation that random strings over ``size`` characters stay within, for each length from the least to the last."""
+    rng, draws, limits = np.random.default_rng(size), 4_000, []
+    for n in range(LEAST_LENGTH, LAST_LENGTH + 1):
+        codes = rng.integers(0, size, (draws, n))
+        counts = np.bincount((codes + size * np.arange(draws)[:, None]).ravel(), minlength=size * draws).reshape(draws, size)
+        uniformity = ((counts ** 2).sum(axis=1) * size / n - n - (size - 1)) / (2.0 * (size - 1)) ** 0.5
+        values = codes - (size - 1) / 2
+        products = values[:, 1:] * values[:, :-1]
+        runs = np.abs((products < 0).sum(axis=1) - (n - 1) / 2) / ((n - 1) / 4) ** 0.5
+        correlation = np.abs(products.sum(axis=1)) / ((n - 1) ** 0.5 * (size * size - 1) / 12)
+        limits.append(float(np.quantile(np.maximum(np.maximum(uniformity, runs), correlation), FOUND_SHARE)))
+    return limits
+
+
+def looks_random(token: Column) -> Column:
+    """Whether a token deviates no more from uniform draws in its encoding than random strings do."""
     bare = F.translate(token, "-_=", "+/")  # URL-safe base 64 writes - and _ for + and /
+    place = F.least(F.length(bare), F.lit(LAST_LENGTH)) - LEAST_LENGTH + 1
     out = None
     for form, alphabet in _ENCODINGS:
         codes = F.transform(F.split(bare, ""), lambda c: F.instr(F.lit(alphabet), c))
-        found = _statistics(codes, len(alphabet))
+        limits = F.array(*map(F.lit, _limits(len(alphabet))))
+        found = _statistics(codes, len(alphabet)) <= F.element_at(limits, place)
         out = F.when(bare.rlike(form), found) if out is None else out.when(bare.rlike(form), found)
     return out
 
 
-def _limits(tokens: DataFrame) -> dict[int, float]:
-    """Highest score that counts as random, per length class.
-
-    ``tokens`` has ``size`` (length class), ``word`` (letters alone) and ``step`` (score in thousandths). At most 32 classes
-    come back. Words of shorter classes count too: they look random more easily, so the limit errs to the safe side.
-    """
-    counts = tokens.groupBy("size", "step").agg(
-        F.count_if("word").alias("words"), F.count_if(~F.col("word")).alias("others")).collect()
-    limits = {}
-    for size in {r["size"] for r in counts}:
-        words = sum(r["words"] for r in counts if r["size"] <= size)
-        others = sum(r["others"] for r in counts if r["size"] == size)
-        for step in range(TOP_STEP):
-            low_words = sum(r["words"] for r in counts if r["size"] <= size and r["step"] <= step)
-            found = sum(r["others"] for r in counts if r["size"] == size and r["step"] <= step)
-            if found and others * (low_words + 1) / (words + 1) <= FALSE_SHARE * found:
-                limits[size] = step
-    return limits
-
-
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Find the secrets of every whole text.
 
@@ -141,29 +135,13 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     by start, in code points, ``kind`` an index into ``KINDS``. A NULL text has none.
     Rows are kept one for one; columns of these names are replaced.
     """
-    spark = docs.sparkSession
     docs = docs.drop(*(c for c in ("base", "spans", "_tokens") if c != text))
     value = F.coalesce(F.col(text), F.lit(""))
     found = once(docs, {"base": known_forms(value), "_tokens": F.when(value.rlike(_TOKEN), _located(value, _TOKEN, 3))})
-    tested = F.filter("_found", lambda s: ~s["value"].rlike("[0-9]") | (
-        (F.length(s["value"]) >= LEAST_LENGTH) & s["value"].rlike("[A-Za-z]")))  # numbers alone are no keys
-    found = once(found.withColumnRenamed("_tokens", "_found"), {"_tokens": F.transform(tested, lambda s: F.struct(
-        s.alias("span"), F.floor(F.log2(F.length(s["value"]))).cast("int").alias("size"),
-        (~s["value"].rlike("[0-9]")).alias("word"),
-        F.least(F.ceil(1000 * deviation(s["value"]) / F.length(s["value"])), F.lit(TOP_STEP)).cast("int").alias("step")))}).drop("_found")
-    stored = run_folder(spark, "secrets")
-    found.write.parquet(stored)
-    found = spark.read.parquet(stored)
-    limits = _limits(found.select(F.inline("_tokens")).select("size", "word", "step"))
-    if limits:
-        limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
-        passed = F.filter("_tokens", lambda t: ~t["word"] & (t["step"] <= F.element_at(limit, t["size"])))
-        added = F.filter(F.transform(passed, lambda t: t["span"]), lambda s: ~F.exists(
-            "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        spans = F.array_sort(F.concat("base", F.coalesce(added, F.array().cast(_SPANS))))
-    else:
-        spans = F.col("base")
-    return found.withColumn("spans", spans).drop("_tokens")
+    free = F.filter("_tokens", lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists(
+        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))  # numbers or letters alone are no keys
+    added = F.filter(free, lambda s: looks_random(s["value"]))
+    return once(found, {"spans": F.array_sort(F.concat("base", F.coalesce(added, F.array().cast(_SPANS))))}).drop("_tokens")
 
 
 def listed(spans: Column) -> Column:
