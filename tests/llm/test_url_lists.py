@@ -30,3 +30,13 @@ def test_captures_meet_the_list_of_their_time(spark):
         best = max(active, default=None)
         assert (row["entry"], row["valid_from"]) == ((best[1], best[3]) if best else (None, None))
         assert row["kept"] == (best is None or best[2] != "block")
+
+
+def test_listed_folders_keep_their_case(spark):
+    day = dt.datetime(2024, 1, 1)
+    captures = [(k, f"https://Example.com/{p}", day) for k, p in enumerate(["Casino/a", "casino/a", "Casino/Help/b"])]
+    entries = [("EXAMPLE.com/Casino/", "block", day), ("example.com/Casino/Help", "allow", day)]
+    found = url_lists.judge(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+                            spark.createDataFrame(entries, "name string, verdict string, since timestamp")).collect()
+    assert {r["page_id"]: (r["kept"], r["entry"]) for r in found} == {
+        0: (False, "example.com/Casino"), 1: (True, None), 2: (True, "example.com/Casino/Help")}

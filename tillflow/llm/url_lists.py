@@ -39,7 +39,9 @@ def validity(entries: DataFrame) -> DataFrame:
     NULL are left out. Returns name, verdict, valid_from and valid_to (NULL: still active).
     """
     weight = F.when(F.col("verdict") == "remove", 2).when(F.col("verdict") == "allow", 1).when(F.col("verdict") == "block", 0)
-    changes = entries.select(F.lower(F.rtrim(F.col("name"), F.lit("/"))).alias("name"), "since", weight.alias("w")).dropna().groupBy(
+    listed = F.rtrim(F.col("name"), F.lit("/"))
+    name = F.concat(F.lower(F.substring_index(listed, "/", 1)), F.regexp_replace(listed, "^[^/]*", ""))  # paths keep their case
+    changes = entries.select(name.alias("name"), "since", weight.alias("w")).dropna().groupBy(
         "name", "since").agg(F.max("w").alias("w"))
     lasting = changes.withColumn("valid_to", F.expr("lead(since) OVER (PARTITION BY name ORDER BY since)"))
     return lasting.filter(F.col("w") < 2).select(
