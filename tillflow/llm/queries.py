@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import language_model, leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
+from tillflow.llm import fill_middle, language_model, leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,11 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_remainder(5) == 1, F.lit(False))
     scored = language_model.score(docs.withColumn("held_out", held_out), ~F.col("held_out"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, its cuts and digests of both texts."""
+    made = fill_middle.arrange(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
