@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import fill_middle, language_model, leaks, near_dups, pages, pieces, quality, secrets, shards, toxicity
+from tillflow.llm import fill_middle, language_model, leaks, near_dups, pages, pieces, quality, repeats, secrets, shards, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,9 @@ def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     restored = fill_middle.restore(F.col("output"), F.col("form"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of 20 words which an earlier one holds, and a digest of the rest."""
+    kept = repeats.remove(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
