@@ -16,7 +16,7 @@ from tillflow.sinks import keyed
 
 def batch_writer_id() -> int:
     """A write id for a batch load, above any micro-batch id of the stream writer."""
-    return 10**15 + time.time_ns() // 1000
+    return keyed.LOAD_IDS + time.time_ns() // 1000
 
 
 def insert_new_batch_sales(spark: SparkSession, sales_lines: DataFrame, load, rejects_path: str) -> int:
@@ -33,4 +33,4 @@ def insert_new_batch_sales(spark: SparkSession, sales_lines: DataFrame, load, re
         rejects.select("file_name", "line_no", F.col("reject_reason").alias("reason")), rejects_path, writer)
     names = [f.name for f in E.SALES_TYPED.fields]
     staged = first_per_key(valid.select(*names, "file_name", "line_no"), ["SalesID"], ["file_name", "line_no"])
-    return keyed.insert_absent(staged.select(*names), load.target_path, load.schema, ["SalesID"], writer)
+    return load.table.insert(staged.select(*names, keyed.arrival_now().alias("arrived")), writer)

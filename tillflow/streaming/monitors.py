@@ -1,7 +1,8 @@
 """Streaming reports over the message log: hourly revenue, enriched sales, replay-free sales, progress.
 
 Revenue windows are kept as per-batch partial totals: each micro-batch adds
-the totals of the sales it newly accepted, written to its own folder (so a
+the totals of the sales it newly accepted and takes off those of the sales that
+an earlier message of its own replaces, written to its own folder (so a
 replayed batch replaces, never adds), and the window table sums the partials.
 Late messages therefore update their window whenever they arrive; nothing is
 dropped by a watermark, and the state is one small row per hour per batch.
@@ -14,40 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow import entities as E
-from tillflow.operators.cleaning import first_per_key
 from tillflow.plans import messages as M
 from tillflow.plans.enrich import customer_dimension, product_dimension, revenue
 from tillflow.plans.layers import write_table
 from tillflow.plans.raw import spread
 from tillflow.functions.parse import discount_decimal
 from tillflow.sinks import keyed
-from tillflow.streaming.topic_loads import read_message_stream
+from tillflow.streaming.topic_loads import read_message_stream, split_typed
 
-_SEEN_SCHEMA = T.StructType([T.StructField("SalesID", T.IntegerType())])
+_COUNTED = T.StructType([E.SALES_TYPED[n] for n in ("SalesID", "Quantity", "TotalPrice")])
 
 
-def _accepted_sales(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Winning valid sale messages of this batch whose SalesID no earlier batch accepted, with arrival time."""
+def _winning_sales(batch: DataFrame) -> DataFrame:
+    """The earliest valid sale message per SalesID of a batch, with its arrival."""
     typed = M.type_messages(M.topic_messages(spread(batch), E.SALES_TOPIC), E.SALES_TOPIC)
-    names = [f.name for f in E.SALES_TYPED.fields]
-    valid = typed.filter(F.col("reject_reason").isNull()).select(*names, *M.ARRIVAL_ORDER)
-    winners = first_per_key(valid, ["SalesID"], list(M.ARRIVAL_ORDER))
-    keyed.insert_absent(winners.select("SalesID"), seen_path, _SEEN_SCHEMA, ["SalesID"], batch_id)
-    accepted = keyed.read_keyed_table(winners.sparkSession, seen_path, _SEEN_SCHEMA, keep_batch=True).filter(
-        F.col(keyed.BATCH_COLUMN) == F.lit(batch_id)).drop(keyed.BATCH_COLUMN)
-    return winners.join(accepted, "SalesID", "left_semi")
+    return split_typed(typed, E.SALES_TOPIC)[0]
 
 
 def revenue_windows(spark: SparkSession, source: str | dict, folder: str, window: str = "1 hour") -> DataFrame:
     """Hourly totals by arrival time of the accepted sales, updated as messages arrive."""
-    seen, partials = f"{folder}/accepted_sales", f"{folder}/window_partials"
-    keyed.create_keyed_table(spark, seen, _SEEN_SCHEMA)
+    accepted, partials = keyed.KeyedTable(f"{folder}/accepted_sales", _COUNTED, "SalesID"), f"{folder}/window_partials"
+    accepted.create(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sales = _accepted_sales(batch, seen, batch_id)
-        totals = sales.groupBy(F.window("timestamp", window).alias("w")).agg(
-            F.count(F.lit(1)).alias("sales"), F.sum("Quantity").cast("bigint").alias("units"),
-            F.sum("TotalPrice").alias("total_price"),
+        accepted.insert(_winning_sales(batch), batch_id)
+        added = accepted.written(spark, batch_id)
+        replaced = accepted.read(spark, through=batch_id - 1, arrived=True).join(
+            added.filter("corrects").select("SalesID"), "SalesID", "left_semi")
+        sales = added.drop("corrects").withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        totals = sales.groupBy(F.window("arrived.timestamp", window).alias("w")).agg(
+            F.sum("sign").alias("sales"), F.sum(F.col("sign") * F.col("Quantity")).cast("bigint").alias("units"),
+            F.sum(F.col("sign") * F.col("TotalPrice")).alias("total_price"),
         ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                  "sales", "units", "total_price")
         keyed.write_batch_rows(totals, partials, batch_id)
@@ -64,11 +62,11 @@ def window_totals(spark: SparkSession, partials: str) -> DataFrame:
     return spark.read.parquet(partials).groupBy("window_start", "window_end").agg(
         F.sum("sales").cast("bigint").alias("sales"), F.sum("units").cast("bigint").alias("units"),
         F.sum("total_price").alias("total_price"),
-    )
+    ).filter("sales > 0")
 
 
 def enrich_sales_stream(spark: SparkSession, source: str | dict, layers, folder: str) -> DataFrame:
-    """Each newly accepted sale enriched from static silver tables, appended per micro-batch.
+    """Each sale enriched from static silver tables, one row per SalesID, the earliest message winning.
 
     The static dimensions are written once before the stream starts, so each
     batch joins against stored tables instead of rebuilding them.
@@ -76,25 +74,28 @@ def enrich_sales_stream(spark: SparkSession, source: str | dict, layers, folder:
     products = write_table(product_dimension(layers.products, layers.categories), f"{folder}/dim_products")
     customers = write_table(customer_dimension(layers.customers, layers.cities, layers.countries),
                             f"{folder}/dim_customers")
-    seen, out = f"{folder}/accepted_sales", f"{folder}/enriched"
-    keyed.create_keyed_table(spark, seen, _SEEN_SCHEMA)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sales = _accepted_sales(batch, seen, batch_id)
+    def enriched(sales: DataFrame) -> DataFrame:
         joined = sales.join(products, "ProductID", "left").join(customers, "CustomerID", "left")
         discount = discount_decimal(F.col("Discount"))
-        rows = joined.select(
+        return joined.select(
             "SalesID", "SalesDate", "ProductID", "ProductName", "CategoryID", "CategoryName", "CustomerID",
             "CustomerName", F.col("CountryID").cast("bigint").alias("CountryID"),
-            revenue(F.col("Quantity"), F.col("Price"), discount).alias("Revenue"),
+            revenue(F.col("Quantity"), F.col("Price"), discount).alias("Revenue"), "arrived",
         )
-        keyed.write_batch_rows(rows, out, batch_id)
+
+    none = spark.createDataFrame([], T.StructType([*E.SALES_TYPED.fields, T.StructField("arrived", keyed.ARRIVAL)]))
+    table = keyed.KeyedTable(f"{folder}/enriched", enriched(none).drop("arrived").schema, "SalesID")
+    table.create(spark)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        table.insert(enriched(_winning_sales(batch)), batch_id)
 
     stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=1)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(out).drop(keyed.BATCH_COLUMN)
+    return table.read(spark)
 
 
 def dedup_sales_stream(spark: SparkSession, source: str | dict, folder: str, horizon: str = "7 days") -> DataFrame:
