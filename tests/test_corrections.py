@@ -14,6 +14,7 @@ from tillflow.functions.codec import decode_status
 from tillflow.plans import models as MD
 from tillflow.plans import snapshots as SN
 from tillflow.sources import csv_files as CSV
+from tillflow.sources.csv_records import read_csv
 from tillflow.sources.rest import RestPagesReader
 from tillflow.sources.topics import publish_csv_extracts
 
@@ -69,8 +70,7 @@ def test_a_wrong_number_of_fields_fails_a_positional_read(spark, tmp_path):
 
 def test_another_column_order_is_never_read_as_this_one(spark, tmp_path):
     _write(str(tmp_path / "a.csv"), "y,x\n1,2\n")
-    with pytest.raises(Exception, match="header"):
-        CSV.csv_directory_files(spark, str(tmp_path), ["x", "y"]).collect()
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path), ["x", "y"]).collect()] == [("2", "1")]
 
 
 def test_publishing_skips_missing_folders(spark, tmp_path):

@@ -15,6 +15,7 @@ from tillflow import entities as E
 from tillflow.functions.codec import encode_json
 from tillflow.plans.batch_loads import latest_product_snapshot
 from tillflow.sources import csv_files as CSV
+from tillflow.sources.csv_records import read_csv
 
 
 def as_messages(lines: DataFrame, topic: str, columns: list[str]) -> DataFrame:
@@ -43,7 +44,7 @@ def topic_publish(messages: DataFrame, sink: str | dict) -> dict[str, int]:
 def publish_csv_extracts(spark: SparkSession, landing_root: str, sink: str | dict) -> DataFrame:
     """Publish the staff files, the latest product snapshot and the sales export files.
 
-    A missing folder is skipped. Returns what was published (read back from a
+    A missing folder is skipped. Each file is read by its own header; a damaged line fails the job. Returns what was published (read back from a
     Parquet sink; from Kafka, the messages as sent).
     """
     sources = [
@@ -56,7 +57,7 @@ def publish_csv_extracts(spark: SparkSession, landing_root: str, sink: str | dic
         if topic == E.PRODUCTS_TOPIC:
             snapshot = latest_product_snapshot(spark, landing_root)
             folder = f"{landing_root}/products/{snapshot or ''}"
-        lines = CSV.csv_directory_files(spark, folder, columns, header=True)
+        lines = CSV.or_nothing(lambda: read_csv(spark, f"{folder}/*.csv", columns), spark, columns)
         frames.append(as_messages(lines, topic, columns))
     messages = frames[0].unionByName(frames[1]).unionByName(frames[2])
     topic_publish(messages, sink)
