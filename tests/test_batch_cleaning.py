@@ -79,7 +79,7 @@ def test_cart_lines_defaults(spark):
         {"id": None, "userId": 4, "products": [{"id": 1, "quantity": 1}]},
     ]
     as_of = dt.datetime(2025, 1, 1)
-    rows = {r.SalesID: r for r in C.api_cart_products(_page(spark, carts), as_of).collect()}
+    rows = {r.SalesID: r for r in C.api_cart_products(C.carts(_page(spark, carts)), as_of).collect()}
     assert set(rows) == {7, 1234567, 8}
     assert rows[7].TransactionNumber == "TXN00007" and rows[1234567].TransactionNumber == "TXN1234567"
     assert rows[8].TransactionNumber is None

@@ -31,11 +31,6 @@ def full_name(*parts: Column | str) -> Column:
     return F.concat_ws(" ", *[F.col(p) if isinstance(p, str) else p for p in parts])
 
 
-def strip_spaces(c: Column) -> Column:
-    """Remove leading and trailing space characters."""
-    return F.trim(c)
-
-
 def strip_white(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -46,16 +41,6 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def upper_code(c: Column) -> Column:
-    """Upper-case a code such as a country code."""
-    return F.upper(c)
-
-
-def default_if_null(c: Column, value: str) -> Column:
-    """Replace NULL by a constant; an empty text stays as it is."""
-    return F.coalesce(c, F.lit(value))
-
-
 def normalise_key_text(c: Column) -> Column:
     """Lower-case and keep only Unicode letters and digits, for fuzzy matching."""
     return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")

@@ -51,11 +51,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return _pick_per_key(df, keys, order, F.max_by)
 
 
-def new_keys_only(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored in ``existing`` (a left anti join)."""
-    return incoming.join(existing.select(*keys), list(keys), "left_anti")
-
-
 def split_rejects(df: DataFrame, reason: Column | str = "reject_reason") -> tuple[DataFrame, DataFrame]:
     """Split on a reason column: rows without a reason are valid, the rest rejected."""
     r = F.col(reason) if isinstance(reason, str) else reason
@@ -65,18 +60,3 @@ def split_rejects(df: DataFrame, reason: Column | str = "reject_reason") -> tupl
 def data_lines(df: DataFrame) -> DataFrame:
     """Drop line 1 of every file, its header."""
     return df.filter(F.col("line_no") != F.lit(1))
-
-
-def enforce_schema(df: DataFrame, schema) -> DataFrame:
-    """Give columns their declared types; a NULL in a non-nullable field fails the job.
-
-    Values that do not convert become NULL (``try_cast``), and are then caught
-    by the non-NULL check when the field is required.
-    """
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name).try_cast(field.dataType)
-        if not field.nullable:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required field {field.name}"))).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)

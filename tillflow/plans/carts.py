@@ -55,21 +55,34 @@ def used_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def carts(pages: DataFrame) -> DataFrame:
-    """One row per cart of the used fetches, with ``id`` present; keeps whether optional keys were sent."""
-    per_cart = used_fetches(pages).select("url", "page_id", F.explode("carts").alias("_text"))
+def all_carts(pages: DataFrame) -> DataFrame:
+    """One row per cart of the used fetches, with its text; keeps whether optional keys were sent. ``id`` may be NULL."""
+    per_cart = used_fetches(pages).select("url", "page_id", F.explode("carts").alias("text"))
     parsed = once(per_cart, {
-        "c": F.from_json("_text", CART_SCHEMA),
-        "has_transaction_number": F.array_contains(F.json_object_keys("_text"), "transactionNumber"),
+        "c": F.from_json("text", CART_SCHEMA),
+        "has_transaction_number": F.array_contains(F.json_object_keys("text"), "transactionNumber"),
     })
-    return parsed.filter(F.col("c.id").isNotNull()).select(
-        "url", "page_id",
+    return parsed.select(
+        "url", "page_id", "text",
         F.col("c.id").alias("id"), F.col("c.userId").alias("userId"), F.col("c.timestamp").alias("timestamp"),
         F.col("c.transactionNumber").alias("transactionNumber"), "has_transaction_number",
         F.col("c.products").alias("products"),
     )
 
 
+def carts(pages: DataFrame) -> DataFrame:
+    """The carts that have an id."""
+    return all_carts(pages).filter(F.col("id").isNotNull())
+
+
+def fetch_report(urls: DataFrame, log: DataFrame) -> DataFrame:
+    """Per url the number of requests, the ``page_id`` of the usable reply and how many carts it has; NULL without one."""
+    requests = log.groupBy("url").agg(F.count(F.lit(1)).cast("int").alias("requests"))
+    used = used_fetches(log).select("url", "page_id", F.size("carts").alias("carts"))
+    return urls.select("url").distinct().join(requests, "url", "left").join(used, "url", "left").select(
+        "url", F.coalesce("requests", F.lit(0)).alias("requests"), "page_id", "carts")
+
+
 def transaction_number(value: Column, present: Column, cart_id: Column) -> Column:
     """The cart's value when the key was sent (null stays NULL), else ``TXN`` and the id padded to five digits."""
     return F.when(present, value).otherwise(F.format_string("TXN%05d", cart_id))
@@ -103,13 +116,13 @@ def _timestamp_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
-def api_cart_products(pages: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The cart lines table as the hourly REST job loads it.
+def api_cart_products(found: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The cart lines table as the hourly REST job loads it, from ``carts`` or ``all_carts``.
 
     CustomerID and ProductID both carry the item id, as the warehouse table
     was designed; a cart without a time takes the run's ``as_of`` time.
     """
-    items = carts(pages).select("*", F.explode("products").alias("item"))
+    items = found.select("*", F.explode("products").alias("item"))
     return items.select(
         F.col("id").alias("SalesID"),
         F.col("userId").alias("SalesPersonID"),

@@ -64,8 +64,3 @@ def publish_csv_extracts(spark: SparkSession, landing_root: str, sink: str | dic
     if isinstance(sink, dict):
         return messages
     return spark.read.parquet(sink)
-
-
-def count_by_topic(messages: DataFrame) -> DataFrame:
-    """Records per topic; every message counts, undecodable ones and repeats included."""
-    return messages.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
