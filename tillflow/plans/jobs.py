@@ -191,15 +191,15 @@ def product_price_outliers_job(spark: SparkSession, raw_root: str) -> DataFrame:
 # ------------------------------------------------------------ analytics
 
 def customer_rfm_scores_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return AN.customer_rfm_scores(_enriched(spark, raw_root))
+    return AN.customer_rfm_scores(Layers(spark, raw_root).priced_sales)
 
 
 def customer_cohort_retention_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return AN.customer_cohort_retention(_enriched(spark, raw_root))
+    return AN.customer_cohort_retention(Layers(spark, raw_root).priced_sales)
 
 
 def repeat_purchase_gaps_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return AN.repeat_purchase_gaps(_enriched(spark, raw_root))
+    return AN.repeat_purchase_gaps(Layers(spark, raw_root).priced_sales)
 
 
 def basket_size_distribution_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -261,6 +261,11 @@ def product_price_history_job(spark: SparkSession, raw_root: str) -> DataFrame:
                                     f"{run_folder(spark, 'product_price_history')}/price_history")
 
 
+def sales_at_price_of_day_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    layers = Layers(spark, raw_root)
+    return SN.sales_at_price_of_day(layers.priced_sales, layers.raw.topic_log)
+
+
 def bronze_layer_job(spark: SparkSession, raw_root: str) -> DataFrame:
     return bronze_layer(spark, raw_root, run_folder(spark, "bronze_layer"))
 
@@ -272,11 +277,11 @@ def approx_daily_active_customers_job(spark: SparkSession, raw_root: str) -> Dat
 
 
 def approx_distinct_customers_by_product_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return ES.approx_distinct_customers_by_product(_enriched(spark, raw_root))
+    return ES.approx_distinct_customers_by_product(Layers(spark, raw_root).priced_sales)
 
 
 def approx_revenue_percentiles_by_category_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return ES.approx_revenue_percentiles_by_category(_enriched(spark, raw_root))
+    return ES.approx_revenue_percentiles_by_category(Layers(spark, raw_root).priced_sales)
 
 
 def heavy_hitter_products_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -290,7 +295,7 @@ def stratified_sales_sample_job(spark: SparkSession, raw_root: str) -> DataFrame
 # ------------------------------------------------------------ models
 
 def customer_segments_kmeans_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return MD.customer_segments_kmeans(_enriched(spark, raw_root))
+    return MD.customer_segments_kmeans(Layers(spark, raw_root).priced_sales)
 
 
 def product_category_classifier_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -300,7 +305,7 @@ def product_category_classifier_job(spark: SparkSession, raw_root: str) -> DataF
 
 
 def customer_churn_risk_job(spark: SparkSession, raw_root: str) -> DataFrame:
-    return MD.customer_churn_risk(spark, _enriched(spark, raw_root), run_folder(spark, "customer_churn_risk"))
+    return MD.customer_churn_risk(spark, Layers(spark, raw_root).priced_sales, run_folder(spark, "customer_churn_risk"))
 
 
 def product_recommendations_job(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -35,6 +35,8 @@ from tillflow.functions.text import is_blank
 from tillflow.operators.projection import once
 
 DateRule = Callable[[Column], Column]
+#: Given a field's name and text, and whether it takes integers only, the text to check instead.
+Mend = Callable[[str, Column, bool], Column]
 
 
 @dataclass(frozen=True)
@@ -137,14 +139,21 @@ def _type_records(raw: DataFrame, topic: str, date_rule: DateRule, carried: list
     return parsed.select(*carried, *typed, reason.alias("reject_reason"))
 
 
-def type_messages(messages: DataFrame, topic: str, date_rule: DateRule = date_or_null) -> DataFrame:
+def type_messages(messages: DataFrame, topic: str, date_rule: DateRule = date_or_null, mend: Mend | None = None) -> DataFrame:
     """Decode and type the messages of one topic.
 
     Keeps the envelope (topic, partition, offset, timestamp, value), adds the
     typed columns and ``reject_reason``: NULL for a valid message, else the
     first failed check (``invalid_utf8``, ``not_json_object``, a key or field
-    check).
+    check). ``mend`` may change the texts of id and number fields before they are checked.
     """
+    rules = RULES[topic]
+    whole = (rules.key, *rules.ids, *rules.ints)
+
+    def text_of(n: str) -> Column:
+        text = F.col("_f").getField(n)
+        return mend(n, text, n in whole) if mend and n in (*whole, *rules.numbers, *rules.truncated) else text
+
     names = E.TOPIC_COLUMNS[topic]
     envelope = [c for c in ("topic", "partition", "offset", "timestamp", "value") if c in messages.columns]
     text = messages.select(*envelope, codec.value_text(F.col("value")).alias("_txt"))
@@ -152,7 +161,7 @@ def type_messages(messages: DataFrame, topic: str, date_rule: DateRule = date_or
         "_status": codec.decode_status_of_text(F.col("_txt"), F.col("value")),
         "_f": codec.decode_text_fields(F.col("_txt"), names),
     })
-    raw = decoded.select(*envelope, "_status", *[F.col("_f").getField(n).alias(_raw(n)) for n in names])
+    raw = decoded.select(*envelope, "_status", *[text_of(n).alias(_raw(n)) for n in names])
     return _type_records(raw, topic, date_rule, envelope, status="_status")
 
 
