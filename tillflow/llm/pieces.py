@@ -30,7 +30,9 @@ from tillflow.llm.words import hash_runs, slices
 
 MARK = "▁"  # stands for a space within pieces
 #: Words remembered by one Python worker, some 30 bytes each; the memory is emptied when it is full.
-REMEMBERED_WORDS = 6_000_000
+REMEMBERED_WORDS = 1_500_000
+#: Bytes of text encoded together.
+TOGETHER = 1 << 19
 #: Longer words are encoded one by one.
 LONG_WORD = 64
 #: Words that the library encodes in one call to check them.
@@ -260,7 +262,7 @@ def round_trip(docs: DataFrame, model_file: str, text: str = "text", keep_texts:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), TOGETHER):
                 part = batch.slice(texts.row, len(texts))
                 ids = codec.encode(part.column(1).to_pylist())
                 decoded = codec.decode(ids)
