@@ -6,6 +6,8 @@ an earlier message of its own replaces, written to its own folder (so a
 replayed batch replaces, never adds), and the window table sums the partials.
 Late messages therefore update their window whenever they arrive; nothing is
 dropped by a watermark, and the state is one small row per hour per batch.
+
+Of a folder, each micro-batch reads ``files`` files.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def _winning_sales(batch: DataFrame) -> DataFrame:
     return split_typed(typed, E.SALES_TOPIC)[0]
 
 
-def revenue_windows(spark: SparkSession, source: str | dict, folder: str, window: str = "1 hour") -> DataFrame:
+def revenue_windows(spark: SparkSession, source: str | dict, folder: str, window: str = "1 hour", files: int = 1) -> DataFrame:
     """Hourly totals by arrival time of the accepted sales, updated as messages arrive."""
     accepted, partials = keyed.KeyedTable(f"{folder}/accepted_sales", _COUNTED, "SalesID"), f"{folder}/window_partials"
     accepted.create(spark)
@@ -50,7 +52,7 @@ def revenue_windows(spark: SparkSession, source: str | dict, folder: str, window
                  "sales", "units", "total_price")
         keyed.write_batch_rows(totals, partials, batch_id)
 
-    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=1)
+    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=files)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -65,7 +67,7 @@ def window_totals(spark: SparkSession, partials: str) -> DataFrame:
     ).filter("sales > 0")
 
 
-def enrich_sales_stream(spark: SparkSession, source: str | dict, layers, folder: str) -> DataFrame:
+def enrich_sales_stream(spark: SparkSession, source: str | dict, layers, folder: str, files: int = 1) -> DataFrame:
     """Each sale enriched from static silver tables, one row per SalesID, the earliest message winning.
 
     The static dimensions are written once before the stream starts, so each
@@ -91,20 +93,20 @@ def enrich_sales_stream(spark: SparkSession, source: str | dict, layers, folder:
     def process(batch: DataFrame, batch_id: int) -> None:
         table.insert(enriched(_winning_sales(batch)), batch_id)
 
-    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=1)
+    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=files)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table.read(spark)
 
 
-def dedup_sales_stream(spark: SparkSession, source: str | dict, folder: str, horizon: str = "7 days") -> DataFrame:
+def dedup_sales_stream(spark: SparkSession, source: str | dict, folder: str, horizon: str = "7 days", files: int = 1) -> DataFrame:
     """Sale messages with byte-identical repeats dropped, remembering values only within ``horizon``.
 
     Uses a watermark on the append time: state holds one fingerprint per value
     seen within the horizon and is purged as the watermark passes.
     """
-    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=1)
+    stream = read_message_stream(spark, source, E.SALES_TOPIC, max_files_per_trigger=files)
     fingerprinted = stream.withColumn("fingerprint", F.sha2(F.col("value"), 256))
     unique = fingerprinted.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "fingerprint"])
     out = f"{folder}/deduplicated"
@@ -115,9 +117,9 @@ def dedup_sales_stream(spark: SparkSession, source: str | dict, folder: str, hor
     return spark.read.parquet(out)
 
 
-def topic_progress(spark: SparkSession, source: str | dict, folder: str) -> DataFrame:
+def topic_progress(spark: SparkSession, source: str | dict, folder: str, files: int = 1) -> DataFrame:
     """Per topic partition: messages read, offset range and time range, kept in a checkpointed aggregate."""
-    stream = read_message_stream(spark, source, max_files_per_trigger=1)
+    stream = read_message_stream(spark, source, max_files_per_trigger=files)
     progress = stream.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
