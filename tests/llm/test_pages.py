@@ -49,6 +49,24 @@ def test_what_encloses_the_only_article_is_no_aside(spark):
     assert _texts(spark, [(1, "https://e.example/", page)]) == {1: "Story"}
 
 
+def test_boxes_that_always_come_with_the_same_words_are_no_article(spark):
+    """Made-up pages with an advert and comments whose classes say nothing, and a section with a heading of its own."""
+    def page(k):
+        comments = "".join(f'<div class="q"><p>Visitor {k} {n} liked it</p><p>Reply</p></div>' for n in range(k % 3))
+        return f"""<body><article><div class="body"><h1>Head {k}</h1><p>Story {k} is told here at some length, as stories are.</p><p>Share</p>
+        <section class="s"><h2>Sources</h2><p>Source {k}</p></section></div>
+        <div class="zz"><p>Advertisement</p><p>Buy {k} shoes</p></div>{comments}</article></body>"""
+
+    rows = [(k, f"https://g.example/{k}", page(k)) for k in range(12)]
+    assert _texts(spark, rows) == {
+        k: f"Head {k}\nStory {k} is told here at some length, as stories are.\nShare\nSources\nSource {k}" for k in range(12)}
+
+
+def test_copies_of_an_article_make_no_template(spark):
+    page = '<article><p>A story that many pages of the site have</p><div class="s"><p>End</p></div></article>'
+    assert set(_texts(spark, [(k, f"https://h.example/{k}", page) for k in range(12)]).values()) == {"A story that many pages of the site have\nEnd"}
+
+
 def test_every_page_keeps_all_blocks_of_its_article(spark, data_root):
     import html
     import re

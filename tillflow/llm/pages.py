@@ -4,13 +4,15 @@ Pages of one host are filled-in copies of a few templates. A page is read as
 elements (each named by its path of containers) and text blocks. Every element
 and block has an occurrence vector: how often it occurs in each page of the
 host. Things with equal vectors form an equivalence class; the classes that
-occur in most pages, and whose elements lie within elements of such classes,
-make up the template. What lies between the template's parts are its slots.
+occur in most pages make up the template. What lies between the template's parts
+are its slots. Pages with an article element and others have a template each.
 
 Slots within menus, headers, footers, adverts and the like are left out. If a page
-has an article element, only the slots within it count. The host's other pages have a
-template of their own: blocks that are part of it (the same text on most of these
-pages) are left out, and the rest is the text.
+has an article element, only the slots within it count, and of these the classes tell
+which belong to something else: a box that always comes with the same words, such as
+"Advertisement" or "Reply", is an advert or a comment whatever it is called. Its class
+holds both the box and these words. A box with most of the text is the article's own.
+On other pages, blocks that are part of the template are left out, and the rest is the text.
 
 Vectors are never built: a sum of page hashes, weighted by the count, stands
 for one. So Spark adds them up before the shuffle, however many pages a host has.
@@ -25,14 +27,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.session import run_folder
 
-#: Share of a host's pages without an article in which a class must occur to belong to the template.
+#: Share of a host's pages, with or without an article, in which a class must occur to belong to their template.
 LEAST_SUPPORT = 0.5
 #: Pages with the same text before it can count as template text.
 LEAST_PAGES = 4
@@ -65,6 +66,8 @@ PLACE_WORDS = frozenset(
     "site page main top bottom left right primary secondary global container wrapper wrap inner outer box block bar area "
     "section list item items link links button buttons slot unit form reader readers user users visitor visitors thread "
     "threads posts articles stories".split())
+#: Elements that can be set into an article to hold something else; lists, tables, figures and headings are part of its text.
+BOXES = ("div", "section")
 #: Elements that hold the main text whatever their classes say about the page.
 WHOLES = ARTICLES | frozenset(["html", "body"])
 
@@ -124,8 +127,8 @@ def blocks(page: str) -> Iterator[tuple[str, str | None]]:
         yield ">".join(stack), found
 
 
-def _article(parts: list[tuple[str, str | None]]) -> list[str]:
-    """Text blocks of a page's article; none if it has no article.
+def _article(parts: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
+    """Text blocks of a page's article with their paths; none if it has no article.
 
     Articles within asides are teasers, unless the page has no other: what encloses its only article is no aside.
     """
@@ -136,7 +139,7 @@ def _article(parts: list[tuple[str, str | None]]) -> list[str]:
     for path, text in paths:
         first = next((k for k, e in enumerate(path) if e.split(".")[0] in ARTICLES), None)
         if text is not None and first is not None and not any(map(_is_aside, path[first if starts == 1 else 0:])):
-            kept.append(text)
+            kept.append((">".join(path), text))
     return kept
 
 
@@ -144,68 +147,88 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big")
 
 
+_COUNTED = ("pages", "high", "low", "chars")
+
+
 def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, path, block, pages, high, low): summed page hashes of every element and block of pages without an article, per task."""
-    found: dict[tuple[str, str, int], list[int]] = {}
+    """Summed page hashes of every element and block of all pages, per task.
+
+    ``chars`` is the article's text within an element, and ``versions`` has a bit for each of up to 63 different articles.
+    """
+    found: dict[tuple[str, bool, str, int], list[int]] = {}
 
     def batch_of() -> pa.RecordBatch:
         columns = list(zip(*((*key, *sums) for key, sums in found.items())))
         found.clear()
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0]), pa.array(columns[1]), *(pa.array(c, pa.int64()) for c in columns[2:])],
-            ["host", "path", "block", "pages", "high", "low"])
+            [*map(pa.array, columns[:3]), *(pa.array(c, pa.int64()) for c in columns[3:])],
+            ["host", "article", "path", "block", *_COUNTED, "versions"])
 
     for batch in batches:
         for host, url, page in zip(*(batch.column(k).to_pylist() for k in range(3))):
             parts = list(blocks(page or ""))
-            if _article(parts):
-                continue
+            article = _article(parts)
             counts = Counter((path, 0 if text is None else _digest(text) >> 1 | 1) for path, text in parts)
             counts["", 0] = 1  # stands for the page itself
+            chars: Counter[str] = Counter()
+            for path, text in article:
+                chars[""] += len(text)
+                while path:
+                    chars[path] += len(text)
+                    path = path.rpartition(">")[0]
+            version = 1 << _digest("\n".join(text for _, text in article)) % 63
             own = _digest(f"{url}\n{page}")
             for (path, block), n in counts.items():
                 mixed = (own ^ n * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93 & (1 << 64) - 1
-                sums = found.setdefault((host, path, block), [0, 0, 0])
+                sums = found.setdefault((host, bool(article), path, block), [0, 0, 0, 0, 0])
                 sums[0] += 1
                 sums[1] += mixed >> 33
                 sums[2] += mixed & 0x7FFFFFFF
+                sums[3] += 0 if block else chars[path]
+                sums[4] |= version
         if len(found) > 200_000:
             yield batch_of()
     if found:
         yield batch_of()
 
 
-def _template(parts: pd.DataFrame) -> pd.DataFrame:
-    """Nest the frequent classes of one host into its template."""
-    elements = parts[parts["block"] == 0].sort_values("path", key=lambda p: p.str.len())
-    nested: set[str] = {""}
-    for path in elements["path"]:
-        if path.rpartition(">")[0] in nested:
-            nested.add(path)
-    texts = parts[(parts["block"] != 0) & parts["path"].isin(nested) & (parts["pages"] >= LEAST_PAGES)]
-    return pd.DataFrame({"host": [parts["host"].iloc[0]], "texts": [texts["block"].tolist()]})
-
-
 def templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per host that has pages without an article: the text blocks that belong to their template."""
+    """What each host's templates say is no main text, one row per host that has some.
+
+    ``texts``: the text blocks that belong to the template of its pages without an article; ``boxes``: the paths of elements
+    within its articles that always come with the same words.
+    """
     source = pages.select(host_of(F.col(url)).alias("host"), F.col(url).alias("url"), F.col(html).alias("html"))
-    parts = source.mapInArrow(
-        _count_parts, "host string, path string, block long, pages long, high long, low long").groupBy(
-        "host", "path", "block").agg(*(F.sum(c).alias(c) for c in ("pages", "high", "low")))
-    whole = parts.filter((F.col("path") == "") & (F.col("block") == 0)).select("host", F.col("pages").alias("of"))
-    frequent = parts.join(whole, "host").filter(F.col("pages") >= LEAST_SUPPORT * F.col("of"))
-    classes = frequent.groupBy("host", "pages", "high", "low").agg(
-        F.collect_list(F.struct("path", "block")).alias("members"))
-    return classes.select("host", "pages", F.inline("members")).groupBy("host").applyInPandas(
-        _template, "host string, texts array<long>")
-
-
-def main_text(page: str | None, template_texts: frozenset[int]) -> str:
+    stored = run_folder(pages.sparkSession, "page-parts")
+    source.mapInArrow(_count_parts, "host string, article boolean, path string, block long, "
+                      + ", ".join(f"{c} long" for c in (*_COUNTED, "versions"))).groupBy("host", "article", "path", "block").agg(
+        *(F.sum(c).alias(c) for c in _COUNTED), F.bit_count(F.bit_or("versions")).alias("versions")).filter(
+        (F.col("pages") >= LEAST_PAGES) | (F.col("path") == "")).write.parquet(stored)
+    parts = pages.sparkSession.read.parquet(stored)
+    whole = parts.filter((F.col("path") == "") & (F.col("block") == 0)).select(
+        "host", "article", F.col("pages").alias("of"), F.col("chars").alias("of_chars"))
+    frequent = parts.join(whole, ["host", "article"]).filter(
+        (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SUPPORT * F.col("of")))
+    inner = F.col("path").rlike(f"(^|>)({'|'.join(sorted(ARTICLES))})[.>].*") & F.regexp_extract("path", "([a-z0-9]+)[^>]*$", 1).isin(*BOXES)
+    # Copies of an article have all their words in common, which makes none of them part of a template.
+    label = F.col("article") & (F.col("block") != 0) & (F.col("versions") >= LEAST_PAGES)
+    box = F.col("article") & (F.col("block") == 0) & inner & (2.0 * F.col("chars") * F.col("of") < F.col("of_chars") * F.col("pages"))
+    classes = frequent.groupBy("host", "article", "pages", "high", "low").agg(
+        F.collect_list(F.when(~F.col("article") & (F.col("block") != 0), F.col("block"))).alias("texts"),
+        F.array_intersect(F.collect_list(F.when(box, F.col("path"))), F.collect_list(F.when(label, F.col("path")))).alias("boxes"))
+    return classes.groupBy("host").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("texts", "boxes"))).filter(
+        (F.size("texts") > 0) | (F.size("boxes") > 0))
+
+
+def main_text(page: str | None, template_texts: frozenset[int] = frozenset(), boxes: tuple[str, ...] = ()) -> str:
     """Text of the slots that hold the article, one block a line."""
     parts = list(blocks(page or ""))
-    return "\n".join(_article(parts) or [
+    if article := _article(parts):
+        within = tuple(f"{box}>" for box in boxes)
+        return "\n".join(text for path, text in article if not f"{path}>".startswith(within))
+    return "\n".join(
         text for path, text in parts if text is not None and not any(map(_is_aside, path.split(">")))
-        and not (template_texts and (_digest(text) >> 1 | 1) in template_texts)])
+        and not (template_texts and (_digest(text) >> 1 | 1) in template_texts))
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -223,12 +246,12 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     known = spark.read.parquet(stored)  # its size is known now: small ones are broadcast, large ones shuffled
     source = pages.select(F.struct(*(c for c in pages.columns if c != html)).alias("carried"),
                           host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    source = source.join(known, "host", "left").select("carried", "html", "texts")
+    source = source.join(known, "host", "left").select("carried", "html", "texts", "boxes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(k).to_pylist() for k in (1, 2)))
-            found = [main_text(page, frozenset(texts or ())) for page, texts in rows]
+            rows = zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)))
+            found = [main_text(page, frozenset(texts or ()), tuple(boxes or ())) for page, texts, boxes in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.string()), pa.array(list(map(len, found)), pa.int64())],
                 ["carried", *added])
