@@ -62,6 +62,12 @@ def test_double_or_null(spark, text, expected):
     assert one(spark, text, double_or_null) == expected
 
 
+def test_signs_of_special_numbers(spark):
+    assert one(spark, "\t-Infinity\x0b", double_or_null) == float("-inf")
+    assert one(spark, " +INF\n", double_or_null) == float("inf")
+    assert str(one(spark, "-nan", double_or_null)) == "nan"
+
+
 def test_nan_is_a_number(spark):
     value = one(spark, "NaN", double_or_null)
     assert value != value

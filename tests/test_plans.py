@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillflow import entities as E
+from tillflow.plans import audits as A
 from tillflow.plans import batch_loads as B
 from tillflow.plans import messages as M
 from tillflow.plans.layers import Layers
@@ -23,6 +24,12 @@ def test_message_json_is_parsed_once_per_row(spark, small_dir):
     assert plan.count("from_json") <= 2
 
 
+def test_parse_audit_classes_each_field_once_per_message(spark, small_dir):
+    """The patterns of a field are not run again for every class that is counted."""
+    plan = _plan(A.field_parse_audit(Layers(spark, small_dir).raw.topic_log))
+    assert 0 < plan.count("RLIKE") <= 2 * sum(map(len, A.AUDITED_FIELDS.values()))
+
+
 def test_batch_cleaning_does_not_shuffle(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/employees_csv.parquet").select(
         *[c for c in E.EMPLOYEE_COLUMNS]).toDF(*E.EMPLOYEE_BATCH_NAMES)

@@ -61,8 +61,8 @@ FIELD_CLASSES = ("absent", "empty", "unparsable", "parsed")
 def field_parse_audit(log: DataFrame) -> DataFrame:
     """Per topic and typed field: how often it is absent, empty, unparsable or parsed.
 
-    One aggregate pass per topic computes every (field, class) count; the
-    one-row result is then turned into one row per field.
+    Each field of a message is classed once. One aggregate pass per topic then
+    counts every (field, class), and the one-row result is turned into one row per field.
     """
     out = None
     for topic, fields in AUDITED_FIELDS.items():
@@ -73,16 +73,16 @@ def field_parse_audit(log: DataFrame) -> DataFrame:
             "f": codec.decode_text_fields(F.col("_txt"), names),
             "k": F.json_object_keys("_txt"),
         }).filter(F.col("_status").isNull())
-        counts = []
+        classes = {}
         for name, parses in fields:
             v = F.col("f").getField(name)
-            cls = _class_column([
+            classes[name] = _class_column([
                 (~F.array_contains("k", name), "absent"),
                 (v.isNull() | (v == F.lit("")), "empty"),
                 (~F.coalesce(parses(v), F.lit(False)), "unparsable"),
             ], "parsed")
-            counts += [F.count_if(cls == F.lit(c)).alias(f"{name}__{c}") for c in FIELD_CLASSES]
-        one_row = decoded.agg(*counts)
+        one_row = once(decoded.select("f", "k"), classes).agg(
+            *(F.count_if(F.col(name) == F.lit(c)).alias(f"{name}__{c}") for name in names for c in FIELD_CLASSES))
         rows = F.inline(F.array(*[
             F.struct(F.lit(name).alias("field"), *[F.col(f"{name}__{c}").alias(c) for c in FIELD_CLASSES])
             for name in names
