@@ -20,7 +20,7 @@ from tillflow import entities as E
 from tillflow.plans import messages as M
 from tillflow.plans.enrich import customer_dimension, product_dimension, revenue
 from tillflow.plans.layers import write_table
-from tillflow.plans.raw import spread
+from tillflow.plans.raw import deal
 from tillflow.functions.parse import discount_decimal
 from tillflow.sinks import keyed
 from tillflow.streaming.topic_loads import read_message_stream, split_typed
@@ -30,7 +30,7 @@ _COUNTED = T.StructType([E.SALES_TYPED[n] for n in ("SalesID", "Quantity", "Tota
 
 def _winning_sales(batch: DataFrame) -> DataFrame:
     """The earliest valid sale message per SalesID of a batch, with its arrival."""
-    typed = M.type_messages(M.topic_messages(spread(batch), E.SALES_TOPIC), E.SALES_TOPIC)
+    typed = M.type_messages(M.topic_messages(deal(batch), E.SALES_TOPIC), E.SALES_TOPIC)
     return split_typed(typed, E.SALES_TOPIC)[0]
 
 
