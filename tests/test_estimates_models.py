@@ -101,3 +101,16 @@ def test_category_classifier_accuracy(spark, data_root):
     assert all(r.predicted_category in known for r in predicted.collect())
     m = _metrics(spark, f"{out}/category_metrics")
     assert m["heldout_accuracy"] >= 0.6 and m["heldout_accuracy"] > m["majority_share"]
+
+
+def test_recommendations_read_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    sales = [(c, p) for c in range(12) for p in range(15) if (c + p) % 3]
+    source = spark.createDataFrame(spark.sparkContext.parallelize(sales, 2).map(counted), "CustomerID int, ProductID int")
+    assert MD.product_recommendations(source).count() == 120
+    assert read.value == len(sales)
