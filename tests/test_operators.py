@@ -10,6 +10,7 @@ from tillflow.operators.cleaning import first_per_key, last_per_key
 from tillflow.operators.graph import connected_components
 from tillflow.operators.ranking import count_below
 from tillflow.operators.sketches import frequent_items, hash_sample
+from tillflow.operators.validation import validate_load
 
 
 def test_count_below_matches_brute_force(spark):
@@ -78,3 +79,14 @@ def test_hash_sample_is_repeatable_and_key_determined(spark):
     b = {r.SalesID for r in hash_sample(df.withColumn("x", F.lit(0)), "SalesID", 0.01, 42).collect()}
     assert a == b
     assert abs(len(a) - 200) <= 3 * (0.01 * 0.99 * 20000) ** 0.5 + 1
+
+
+def test_a_load_is_validated_in_one_pass(spark):
+    expected = spark.range(8).select(F.when(F.col("id") < 7, F.col("id") % 5).alias("k"))  # 0 to 4, some twice, and NULL
+    loaded = spark.range(9).select(F.when(F.col("id") < 7, F.greatest(F.col("id"), F.lit(2))).alias("k"))  # 2 three times, 3 to 6, NULL twice
+    counts = validate_load("sales", expected, loaded, "k")
+    assert counts.first().asDict() == {"target": "sales", "expected_keys": 5, "loaded_rows": 9, "null_keys": 2, "duplicate_keys": 1,
+                                       "missing_keys": 2, "extra_keys": 2}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+    none = validate_load("sales", expected.limit(0), loaded.limit(0), "k").first()
+    assert none.asDict() == {**dict.fromkeys(none.asDict(), 0), "target": "sales"}

@@ -11,32 +11,25 @@ from tillflow.plans import messages as M
 
 def validate_load(target: str, expected_keys: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """One row of counts: expected keys, loaded rows, NULL keys, duplicate keys, missing and extra keys."""
-    expected = expected_keys.select(F.col(key).alias("k")).filter(F.col("k").isNotNull()).distinct()
-    rows = loaded.select(F.col(key).alias("k"))
-    per_key = rows.filter(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    loaded_stats = rows.agg(F.count(F.lit(1)).alias("loaded_rows"),
-                            F.count_if(F.col("k").isNull()).alias("null_keys"))
-    dup = per_key.agg(F.count_if(F.col("n") > 1).alias("duplicate_keys"))
-    missing = expected.join(per_key, "k", "left_anti").agg(F.count(F.lit(1)).alias("missing_keys"))
-    extra = per_key.join(expected, "k", "left_anti").agg(F.count(F.lit(1)).alias("extra_keys"))
-    n_expected = expected.agg(F.count(F.lit(1)).alias("expected_keys"))
-    # Each part is a single aggregated row; they are put side by side on a constant key.
-    one = F.lit(1).alias("_one")
-    parts = [n_expected, loaded_stats, dup, missing, extra]
-    out = parts[0].select("*", one)
-    for p in parts[1:]:
-        out = out.join(p.select("*", one), "_one")
-    return out.select(
-        F.lit(target).alias("target"), "expected_keys", "loaded_rows", "null_keys", "duplicate_keys",
-        "missing_keys", "extra_keys",
-    )
+    expected = expected_keys.select(F.col(key).alias("k"), F.lit(0).alias("row")).filter(F.col("k").isNotNull())
+    rows = loaded.select(F.col(key).alias("k"), F.lit(1).alias("row"))
+    # Both sides are read once and meet in one shuffle.
+    per_key = expected.unionByName(rows).groupBy("k").agg(F.sum("row").alias("n"), (F.min("row") == 0).alias("expected"))
+    known = F.col("k").isNotNull()
+    return per_key.agg(
+        F.count_if("expected").alias("expected_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("loaded_rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.count_if(known & (F.col("n") > 1)).alias("duplicate_keys"),
+        F.count_if(F.col("expected") & (F.col("n") == 0)).alias("missing_keys"),
+        F.count_if(known & ~F.col("expected")).alias("extra_keys"),
+    ).select(F.lit(target).alias("target"), "*")
 
 
 def expected_topic_keys(log: DataFrame, topic: str) -> DataFrame:
-    """Keys of the valid messages of one topic."""
+    """Keys of the valid messages of one topic, one for each message."""
     typed = M.type_messages(M.topic_messages(log, topic), topic)
     key = E.TOPIC_KEYS[topic]
-    return typed.filter(F.col("reject_reason").isNull()).select(key).distinct()
+    return typed.filter(F.col("reject_reason").isNull()).select(key)
 
 
 def validate_stream_loads(spark: SparkSession, log: DataFrame, loads: dict) -> DataFrame:
