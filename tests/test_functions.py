@@ -114,6 +114,10 @@ def test_price_in_cents(spark, text, expected):
     (b'[{"a": "1"}]', codec.NOT_JSON_OBJECT),
     (b'{"a": "1"', codec.NOT_JSON_OBJECT),
     (b"not json", codec.NOT_JSON_OBJECT),
+    (b' \n{"a": [{}]} ', None),
+    (b'{"a": NaN}', codec.NOT_JSON_OBJECT),
+    (b'"{}"', codec.NOT_JSON_OBJECT),
+    (b"", codec.NOT_JSON_OBJECT),
     (b"\xff\xfe{}", codec.INVALID_UTF8),
 ])
 def test_decode_status(spark, raw, reason):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillflow import entities as E
+from tillflow.operators.projection import TOGETHER, once
 from tillflow.plans import audits as A
 from tillflow.plans import batch_loads as B
 from tillflow.plans import messages as M
@@ -49,3 +52,9 @@ def test_column_pruning_reaches_the_scan(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/city_rows.parquet")
     plan = _plan(B.clean_cities(rows))
     assert "ReadSchema: struct<CityName:string,Zipcode:string>" in plan
+
+
+def test_many_columns_are_divided_among_generators(spark):
+    made = once(spark.range(3), {f"c{k}": F.col("id") + k for k in range(2 * TOGETHER + 1)})
+    assert [tuple(r) for r in made.collect()] == [(i, *range(i, i + 2 * TOGETHER + 1)) for i in range(3)]
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 3
